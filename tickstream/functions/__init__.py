@@ -2,11 +2,13 @@
 
 from tickstream.functions.json import (
     as_object,
-    json_kind,
+    kind_of_schema,
     object_entries,
     strict_json,
     value_kind,
     value_text,
+    with_json_kind,
+    with_kind,
 )
 from tickstream.functions.prices import conform_price, price_reject_reason
 from tickstream.functions.time import (
@@ -19,11 +21,13 @@ from tickstream.functions.time import (
 
 __all__ = [
     "as_object",
-    "json_kind",
+    "kind_of_schema",
     "object_entries",
     "strict_json",
     "value_kind",
     "value_text",
+    "with_json_kind",
+    "with_kind",
     "conform_price",
     "price_reject_reason",
     "cut_to_millis",

@@ -12,18 +12,19 @@ row leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def strict_json(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON value; NULL otherwise.
+def wrap_json(text: Column) -> Column:
+    """VARIANT array parsed from ``[text]``; one half of :func:`strict_json`."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
-    A JSON ``null`` gives a VARIANT null, not a SQL NULL.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+def unwrap_json(wrapped: Column, text: Column) -> Column:
+    """The single value inside ``wrap_json(text)``, or NULL unless ``text`` is exactly one value."""
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     single = first.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     closed = F.when(F.instr(text, "]") == 0, F.lit(True)).otherwise(
@@ -32,6 +33,16 @@ def strict_json(text: Column) -> Column:
     return F.when(single & closed, first)
 
 
+def strict_json(text: Column) -> Column:
+    """VARIANT of ``text`` when it is exactly one JSON value; NULL otherwise.
+
+    A JSON ``null`` gives a VARIANT null, not a SQL NULL. When the result is used
+    in several places, project :func:`wrap_json` into its own column first and
+    apply :func:`unwrap_json` to it, so the text is parsed once.
+    """
+    return unwrap_json(wrap_json(text), text)
+
+
 def as_object(value: Column) -> Column:
     """``map<string,variant>`` of a VARIANT object; NULL for any other value.
 
@@ -40,12 +51,10 @@ def as_object(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
-def value_kind(value: Column) -> Column:
-    """JSON kind of a VARIANT: object, array, string, number, boolean or null."""
-    schema = F.schema_of_variant(value)
+def kind_of_schema(schema: Column) -> Column:
+    """JSON kind from a ``schema_of_variant`` string: object, array, string, number, boolean or null."""
     return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema == "VOID", F.lit("null"))
+        F.when(schema == "VOID", F.lit("null"))
         .when(schema == "STRING", F.lit("string"))
         .when(schema == "BOOLEAN", F.lit("boolean"))
         .when(schema.rlike(_NUMERIC), F.lit("number"))
@@ -55,15 +64,34 @@ def value_kind(value: Column) -> Column:
     )
 
 
-def json_kind(parsed: Column, as_map: Column) -> Column:
-    """Kind of a parsed top-level value, using its map cast to spot objects cheaply.
+def value_kind(value: Column) -> Column:
+    """JSON kind of a VARIANT (NULL for a SQL NULL)."""
+    return kind_of_schema(F.schema_of_variant(value))
+
+
+def with_kind(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``, the JSON kind of VARIANT column ``value``.
+
+    The type is projected once into its own column first, so the kind test does
+    not repeat ``schema_of_variant`` in every branch of the CASE.
+    """
+    tmp = f"_schema_{out}"
+    return df.withColumn(tmp, F.schema_of_variant(F.col(value))).withColumn(
+        out, F.when(F.col(value).isNotNull(), kind_of_schema(F.col(tmp)))).drop(tmp)
+
+
+def with_json_kind(df: DataFrame, parsed: str, as_map: str, out: str) -> DataFrame:
+    """Add ``out``, the kind of a parsed top-level value; objects are recognised by their map cast.
 
-    ``schema_of_variant`` walks the whole value, so it is only called when the value
-    is not an object (objects can hold hundreds of keys).
+    ``schema_of_variant`` walks the whole value, so it only runs for non-objects.
     """
-    return F.when(parsed.isNull(), F.lit(None).cast("string")).when(
-        as_map.isNotNull(), F.lit("object")
-    ).otherwise(value_kind(parsed))
+    tmp = f"_schema_{out}"
+    schema = F.when(F.col(as_map).isNull() & F.col(parsed).isNotNull(), F.schema_of_variant(F.col(parsed)))
+    d = df.withColumn(tmp, schema)
+    kind = (F.when(F.col(parsed).isNull(), F.lit(None).cast("string"))
+            .when(F.col(as_map).isNotNull(), F.lit("object"))
+            .otherwise(kind_of_schema(F.col(tmp))))
+    return d.withColumn(out, kind).drop(tmp)
 
 
 def value_text(value: Column, kind: Column) -> Column:

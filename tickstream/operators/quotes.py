@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.json import as_object, json_kind, strict_json, value_kind, value_text
+from tickstream.functions.json import as_object, unwrap_json, value_text, with_json_kind, with_kind, wrap_json
 from tickstream.functions.prices import conform_price, price_reject_reason
 from tickstream.functions.time import cut_to_millis, epoch_in_range, epoch_to_timestamp
 
@@ -45,11 +45,12 @@ def decode_records(records: DataFrame) -> DataFrame:
     is an accepted quote) and ``reason`` (why the record gives no tick, or NULL).
     """
     d = records.withColumn("text", decode_text(F.col("value")))
-    d = d.withColumn("parsed", strict_json(F.col("text")))
+    d = d.withColumn("wrapped", wrap_json(F.col("text")))
+    d = d.withColumn("parsed", unwrap_json(F.col("wrapped"), F.col("text"))).drop("wrapped")
     d = d.withColumn("obj", as_object(F.col("parsed")))
-    d = d.withColumn("kind", json_kind(F.col("parsed"), F.col("obj")))
+    d = with_json_kind(d, "parsed", "obj", "kind")
     d = d.withColumn("ts_value", F.col("obj").getItem(TIMESTAMP_KEY))
-    d = d.withColumn("ts_kind", value_kind(F.col("ts_value")))
+    d = with_kind(d, "ts_value", "ts_kind")
     d = d.withColumn(
         "epoch", F.when(F.col("ts_kind") == "number", F.try_variant_get("ts_value", "$", "double"))
     )
@@ -73,6 +74,18 @@ def decode_records(records: DataFrame) -> DataFrame:
     return d.drop("obj", "ts_value", "ts_kind", "epoch")
 
 
+def where_computed(df: DataFrame, cond: Column) -> DataFrame:
+    """Keep rows where ``cond`` holds, evaluated after the columns it reads.
+
+    A plain ``where`` on a column derived from the JSON parse is pushed below the
+    projection that computes it, so the parse would run twice. Packing the row into
+    a one-element array and exploding it with ``explode_outer`` (which Catalyst
+    does not derive filters from) keeps the test above the projection.
+    """
+    packed = F.when(cond, F.array(F.struct(*[F.col(c) for c in df.columns])))
+    return df.select(F.explode_outer(packed).alias("_row")).where(F.col("_row").isNotNull()).select("_row.*")
+
+
 def is_quote(decoded: DataFrame) -> Column:
     """Record passes the quote rules (it may still hold no asset)."""
     return F.col("assets").isNotNull()
@@ -81,22 +94,24 @@ def is_quote(decoded: DataFrame) -> Column:
 def quote_ticks(decoded: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per tick of each accepted quote: ``name``, ``value`` (VARIANT), ``quote_time``.
 
-    ``explode`` of a NULL map gives no row, so rejected records drop out inside the
-    generator rather than through a filter that Catalyst would push below the parse.
+    Rejected records have a NULL map. ``explode_outer`` is used and its empty rows
+    removed afterwards, because for a plain ``explode`` Catalyst derives a
+    ``size(assets) > 0`` filter and pushes it below the parse, running it twice.
     """
     cols = [F.col(c) for c in keep]
-    return decoded.select(*cols, F.col("quote_time"), F.explode("assets").alias("name", "value"))
+    t = decoded.select(*cols, F.col("quote_time"), F.explode_outer("assets").alias("name", "value"))
+    return t.where(F.col("name").isNotNull())
 
 
 def tick_texts(ticks: DataFrame) -> DataFrame:
     """Ticks with the price as text and its JSON kind, as the consumer's tick stream has it."""
-    t = ticks.withColumn("value_kind", value_kind(F.col("value")))
+    t = with_kind(ticks, "value", "value_kind")
     return t.withColumn("price_text", value_text(F.col("value"), F.col("value_kind")))
 
 
 def conform_ticks(ticks: DataFrame) -> DataFrame:
     """Add ``price`` (finite double or NULL), ``reject`` reason and the stored ``timestamp``."""
-    t = ticks if "value_kind" in ticks.columns else ticks.withColumn("value_kind", value_kind(F.col("value")))
+    t = ticks if "value_kind" in ticks.columns else with_kind(ticks, "value", "value_kind")
     t = t.withColumn("price", conform_price(F.col("value"), F.col("value_kind")))
     t = t.withColumn("reject", price_reject_reason(F.col("value"), F.col("value_kind")))
     return t.withColumn("timestamp", cut_to_millis(F.col("quote_time")))

@@ -13,19 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.functions.json import as_object, strict_json, value_kind
+from tickstream.functions.json import as_object, unwrap_json, with_kind, wrap_json
 from tickstream.functions.prices import conform_price
 from tickstream.functions.time import cut_to_millis, epoch_in_range, epoch_to_timestamp
 
 
 def unwrap_stock(decoded: DataFrame) -> DataFrame:
-    """Add ``inner`` (VARIANT object) for records whose value is a JSON string holding one object.
+    """Add ``inner`` (map of an object) for records whose value is a JSON string holding one object.
 
     Expects the columns of :func:`tickstream.operators.quotes.decode_records`.
     """
-    inner_text = F.when(F.col("kind") == "string", F.variant_get("parsed", "$", "string"))
-    d = decoded.withColumn("inner", as_object(strict_json(inner_text)))
-    return d
+    d = decoded.withColumn("_inner_text", F.when(F.col("kind") == "string", F.variant_get("parsed", "$", "string")))
+    d = d.withColumn("_inner_w", wrap_json(F.col("_inner_text")))
+    d = d.withColumn("_inner_v", unwrap_json(F.col("_inner_w"), F.col("_inner_text")))
+    return d.withColumn("inner", as_object(F.col("_inner_v"))).drop("_inner_text", "_inner_w", "_inner_v")
 
 
 def stock_messages(decoded: DataFrame) -> DataFrame:
@@ -36,27 +37,28 @@ def stock_messages(decoded: DataFrame) -> DataFrame:
     ``trades`` and a numeric ``timestamp`` M with M / 1000 seconds in range.
     """
     d = unwrap_stock(decoded)
-    type_v = F.col("inner").getItem("type")
-    ts_v = F.col("inner").getItem("timestamp")
-    is_trade = (value_kind(type_v) == "string") & (F.variant_get(type_v, "$", "string") == "trade")
-    millis = F.when(value_kind(ts_v) == "number", F.try_variant_get(ts_v, "$", "double"))
-    seconds = millis / F.lit(1000.0)
+    d = d.withColumn("_type", F.col("inner").getItem("type")).withColumn("_ts", F.col("inner").getItem("timestamp"))
+    d = with_kind(with_kind(d, "_type", "_type_kind"), "_ts", "_ts_kind")
+    is_trade = (F.col("_type_kind") == "string") & (F.variant_get("_type", "$", "string") == "trade")
+    millis = F.when(F.col("_ts_kind") == "number", F.try_variant_get("_ts", "$", "double"))
+    d = d.withColumn("_seconds", millis / F.lit(1000.0))
     trades = F.col("inner").getItem("trades").try_cast("array<variant>")
-    ok = is_trade & trades.isNotNull() & F.coalesce(epoch_in_range(seconds), F.lit(False))
+    ok = is_trade & trades.isNotNull() & F.coalesce(epoch_in_range(F.col("_seconds")), F.lit(False))
     d = d.withColumn("trades", F.when(ok, trades))
-    d = d.withColumn("trade_time", F.when(ok, epoch_to_timestamp(seconds)))
-    return d.drop("inner")
+    d = d.withColumn("trade_time", F.when(F.col("trades").isNotNull(), epoch_to_timestamp(F.col("_seconds"))))
+    return d.drop("inner", "_type", "_ts", "_type_kind", "_ts_kind", "_seconds")
 
 
 def trade_prints(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per valid trade element: ``pos``, ``symbol``, ``price`` (finite double), ``timestamp``."""
     cols = [F.col(c) for c in keep]
-    t = messages.select(*cols, "trade_time", F.posexplode("trades").alias("pos", "element"))
+    t = messages.select(*cols, "trade_time", F.posexplode_outer("trades").alias("pos", "element"))
+    t = t.where(F.col("pos").isNotNull())
     t = t.withColumn("el", F.col("element").try_cast("map<string,variant>"))
-    sym_v = F.col("el").getItem("symbol")
-    price_v = F.col("el").getItem("price")
-    t = t.withColumn("symbol", F.when(value_kind(sym_v) == "string", F.variant_get(sym_v, "$", "string")))
-    t = t.withColumn("price", conform_price(price_v, value_kind(price_v)))
+    t = t.withColumn("_sym", F.col("el").getItem("symbol")).withColumn("_price", F.col("el").getItem("price"))
+    t = with_kind(with_kind(t, "_sym", "_sym_kind"), "_price", "_price_kind")
+    t = t.withColumn("symbol", F.when(F.col("_sym_kind") == "string", F.variant_get("_sym", "$", "string")))
+    t = t.withColumn("price", conform_price(F.col("_price"), F.col("_price_kind")))
     t = t.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
     return t.select(*cols, F.col("pos").cast("int").alias("pos"), "symbol", "price",
                     F.col("trade_time").alias("timestamp"))

@@ -23,9 +23,9 @@ def fresh_table(spark: SparkSession, root: str, label: str) -> PriceTable:
 
 
 def table_from_store(spark: SparkSession, tables_dir: str, root: str) -> PriceTable:
-    """A price table holding the rows of ``price_store`` (its rows are unique by contract)."""
+    """A price table holding the distinct rows of ``price_store``."""
     table = fresh_table(spark, root, "prices")
-    table.append_unique(read_price_store(spark, tables_dir))
+    table.load(read_price_store(spark, tables_dir))
     return table
 
 

@@ -284,3 +284,38 @@ def price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
     q = F.percentile_approx("price", [0.05, 0.5, 0.95], accuracy)
     g = prices.groupBy("name").agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
     return g.select("name", "rows", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95"))
+
+
+# Characters that render as nothing and are dropped when folding names:
+# zero width space, zero width non-joiner, zero width joiner, byte order mark.
+ZERO_WIDTH = "\u200b\u200c\u200d\ufeff"
+
+
+def _folder(zero_width: str = ZERO_WIDTH):
+    """A pandas function folding names: NFKC, full lower-casing, no white space or zero-width characters.
+
+    Built as a closure so executors receive it by value, without importing this package.
+    """
+
+    def fold(names: pd.Series) -> pd.Series:
+        import re
+        import unicodedata
+
+        drop = re.compile(r"[\s" + zero_width + r"]+")
+        return names.map(lambda s: None if s is None else drop.sub("", unicodedata.normalize("NFKC", s).lower()))
+
+    return fold
+
+
+def name_variants(prices: DataFrame) -> DataFrame:
+    """Distinct names whose folded form is shared with another distinct name (accents kept).
+
+    Spark has no Unicode normalisation built in, so folding is a pandas UDF; it
+    runs once per distinct name, after the rows have been counted per name.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    fold = pandas_udf(_folder(), "string")
+    names = prices.groupBy("name").agg(F.count(F.lit(1)).alias("rows")).withColumn("folded", fold("name"))
+    shared = names.groupBy("folded").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return names.join(shared, "folded", "left_semi").select("folded", "name", "rows")

@@ -144,9 +144,9 @@ def series_positions(prices: DataFrame) -> DataFrame:
     return positions(prices, ["name"], SERIES, hour_bucket())
 
 
-def moving_average(prices: DataFrame, n: int = 20) -> DataFrame:
+def moving_average(prices: DataFrame, n: int = 20, chunk: int = 200_000) -> DataFrame:
     """Trailing ``n``-row simple moving average per name, for every row."""
-    d = trailing_window(series_positions(prices), ["name"], "pos", n - 1)
+    d = trailing_window(series_positions(prices), ["name"], "pos", n - 1, chunk)
     w = Window.partitionBy("name", "_chunk").orderBy("pos").rowsBetween(-(n - 1), 0)
     d = d.withColumn("window_rows", F.count(F.lit(1)).over(w).cast("int")).withColumn("sma", F.avg("price").over(w))
     return d.where(~F.col("_halo")).select("name", "price", "timestamp", "window_rows", "sma")
@@ -161,14 +161,14 @@ _EWMA_OUT = StructType([StructField("name", StringType()), StructField("price",
                         StructField("_halo", LongType())])
 
 
-def ewma(prices: DataFrame, alpha: float = 0.1) -> DataFrame:
+def ewma(prices: DataFrame, alpha: float = 0.1, chunk: int = 200_000) -> DataFrame:
     """Exponentially weighted moving average per name: e0 = p0, e = alpha * p + (1 - alpha) * e_prev.
 
     Rows are cut into position chunks per name; each chunk is preceded by
     ``EWMA_HALO`` rows of its predecessor and smoothed with pandas in one
     Arrow batch per chunk, so a hot name is spread over many tasks.
     """
-    d = trailing_window(series_positions(prices), ["name"], "pos", EWMA_HALO)
+    d = trailing_window(series_positions(prices), ["name"], "pos", EWMA_HALO, chunk)
     d = d.select("name", "price", "timestamp", "pos", "_chunk", F.col("_halo").cast("long").alias("_halo"))
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:

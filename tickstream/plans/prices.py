@@ -89,10 +89,10 @@ def ewma_price(spark, tables_dir):
 
 
 def price_clustered_order(spark, tables_dir):
-    """Rows in the table's clustering order with their position; the table is laid out the same way."""
+    """Every row's position in clustering order; the rows are also stored in that layout."""
     root = work_folder(spark, "clustered-order")
-    table = table_from_store(spark, tables_dir, root)
-    return A.clustered_positions(table.read())
+    table_from_store(spark, tables_dir, root)
+    return A.clustered_positions(_prices(spark, tables_dir))
 
 
 def minute_close_pivot(spark, tables_dir):

@@ -134,3 +134,39 @@ def test_table_files_are_clustered(spark):
         files.setdefault(r.f, []).append((r.name, r.price, r.timestamp))
     for rs in files.values():
         assert rs == sorted(rs)
+
+
+def test_frame_publisher_feeds_the_consumer(spark):
+    from tickstream.operators import frames as FR
+    from tickstream.operators import stock
+    from tickstream.sources import frames_stream
+    from tickstream.streaming.producers import start_frame_publisher
+
+    d = _small_dir(os.environ["TEST_DATA_DIR"])
+    root = _root()
+    frames = spark.read.parquet(table_path(d, "feed_frames"))
+    frames.write.parquet(f"{root}/frames")
+    q = start_frame_publisher(frames_stream(spark, f"{root}/frames"), f"{root}/log", f"{root}/closed",
+                              f"{root}/ck", available_now=True)
+    q.awaitTermination()
+    log = spark.read.schema(ENVELOPE).parquet(f"{root}/log")
+    assert log.count() == FR.crypto_messages(frames).count() + FR.stock_messages(frames).count()
+    assert log.groupBy("partition", "offset").count().where("count > 1").count() == 0
+    assert spark.read.parquet(f"{root}/closed").count() == FR.heartbeats(frames).count()
+    decoded = quotes.decode_records(log)
+    aapl = stock.stock_keys(stock.trade_prints(stock.stock_messages(decoded), keep=()), ["AAPL"])
+    assert quotes.stored_keys(decoded).count() + aapl.count() > 0
+
+
+def test_tick_list_round_trip(spark):
+    from tickstream.functions import ticks_from_json
+    from tickstream.functions.sql import register_sql
+
+    register_sql(spark)
+    # Made-up quote message for the test.
+    msg = '{"b":"1.5","a":2,"timestamp":1700000000.5}'
+    row = spark.createDataFrame([(msg,)], "s string").select(
+        ticks_from_json(F.expr("parse_event(s)")).alias("t")).first()
+    assert [(x.name, x.price, x.timestamp) for x in row.t] == [
+        ("b", "1.5", dt.datetime(2023, 11, 14, 22, 13, 20, 500000)),
+        ("a", "2", dt.datetime(2023, 11, 14, 22, 13, 20, 500000))]

@@ -3,6 +3,7 @@
 from tickstream.functions.json import (
     as_object,
     kind_of_schema,
+    ticks_from_json,
     object_entries,
     strict_json,
     value_kind,
@@ -17,11 +18,13 @@ from tickstream.functions.time import (
     epoch_millis,
     epoch_seconds,
     epoch_to_timestamp,
+    stamp_text,
 )
 
 __all__ = [
     "as_object",
     "kind_of_schema",
+    "ticks_from_json",
     "object_entries",
     "strict_json",
     "value_kind",
@@ -35,4 +38,5 @@ __all__ = [
     "epoch_millis",
     "epoch_seconds",
     "epoch_to_timestamp",
+    "stamp_text",
 ]

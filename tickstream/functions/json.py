@@ -106,3 +106,12 @@ def value_text(value: Column, kind: Column) -> Column:
 def object_entries(as_map: Column) -> Column:
     """Entries of an object's map as ``array<struct<key, value>>``."""
     return F.map_entries(as_map)
+
+
+# The tick list a quote message turns into, as the consumer's SQL function writes it.
+TICK_LIST = "array<struct<name:string,price:string,timestamp:timestamp>>"
+
+
+def ticks_from_json(text: Column) -> Column:
+    """Parse a tick-list JSON text into typed structs; a numeric price becomes its text."""
+    return F.from_json(text, TICK_LIST)

@@ -49,3 +49,8 @@ def epoch_seconds(ts: Column) -> Column:
 def epoch_millis(ts: Column) -> Column:
     """A timestamp as fractional epoch milliseconds: epoch seconds times 1000 in doubles."""
     return epoch_seconds(ts) * F.lit(1000.0)
+
+
+def stamp_text(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-dd HH:mm:ss.ffffff`` in the session zone (UTC), without zone."""
+    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")

@@ -22,3 +22,14 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_price_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``name, price, timestamp``: the price table as it stands."""
     return spark.read.parquet(table_path(tables_dir, "price_store"))
+
+
+FRAMES_SCHEMA = "feed string, frame string, received_at timestamp"
+
+
+def frames_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed frames ``(feed, frame, received_at)`` from a folder of Parquet files."""
+    reader = spark.readStream.schema(FRAMES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)

@@ -11,7 +11,7 @@ from tickstream.functions.json import (
     with_json_kind,
     with_kind,
 )
-from tickstream.functions.prices import conform_price, price_reject_reason
+from tickstream.functions.prices import as_number, conform_price, with_price
 from tickstream.functions.time import (
     cut_to_millis,
     epoch_in_range,
@@ -31,8 +31,9 @@ __all__ = [
     "value_text",
     "with_json_kind",
     "with_kind",
+    "as_number",
     "conform_price",
-    "price_reject_reason",
+    "with_price",
     "cut_to_millis",
     "epoch_in_range",
     "epoch_millis",

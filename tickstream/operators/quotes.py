@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.json import as_object, unwrap_json, value_text, with_json_kind, with_kind, wrap_json
-from tickstream.functions.prices import conform_price, price_reject_reason
+from tickstream.functions.prices import with_price
 from tickstream.functions.time import cut_to_millis, epoch_in_range, epoch_to_timestamp
 
 TOPIC = "market_data"
@@ -112,18 +112,18 @@ def tick_texts(ticks: DataFrame) -> DataFrame:
 def conform_ticks(ticks: DataFrame) -> DataFrame:
     """Add ``price`` (finite double or NULL), ``reject`` reason and the stored ``timestamp``."""
     t = ticks if "value_kind" in ticks.columns else with_kind(ticks, "value", "value_kind")
-    t = t.withColumn("price", conform_price(F.col("value"), F.col("value_kind")))
-    t = t.withColumn("reject", price_reject_reason(F.col("value"), F.col("value_kind")))
+    t = with_price(t, "value", "value_kind", "price", "reject")
     return t.withColumn("timestamp", cut_to_millis(F.col("quote_time")))
 
 
 def stored_keys(decoded: DataFrame) -> DataFrame:
     """Conformed ticks as price-table keys ``(name, price, timestamp)``; rejected prices dropped.
 
-    The price filter runs on already-exploded rows, so it cannot repeat the parse.
+    The price filter goes through :func:`where_computed`, so the conversion is not
+    repeated inside a filter pushed below it.
     """
     t = conform_ticks(quote_ticks(decoded, keep=()))
-    return t.where(F.col("price").isNotNull()).select("name", "price", "timestamp")
+    return where_computed(t.select("name", "price", "timestamp"), F.col("price").isNotNull())
 
 
 def topic_quote_keys(topic_df: DataFrame, topic: str = TOPIC) -> DataFrame:

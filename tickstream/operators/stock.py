@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.functions.json import as_object, unwrap_json, with_kind, wrap_json
-from tickstream.functions.prices import conform_price
+from tickstream.functions.prices import with_price
+from tickstream.operators.quotes import where_computed
 from tickstream.functions.time import cut_to_millis, epoch_in_range, epoch_to_timestamp
 
 
@@ -58,10 +59,9 @@ def trade_prints(messages: DataFrame, keep: tuple[str, ...] = ("partition", "off
     t = t.withColumn("_sym", F.col("el").getItem("symbol")).withColumn("_price", F.col("el").getItem("price"))
     t = with_kind(with_kind(t, "_sym", "_sym_kind"), "_price", "_price_kind")
     t = t.withColumn("symbol", F.when(F.col("_sym_kind") == "string", F.variant_get("_sym", "$", "string")))
-    t = t.withColumn("price", conform_price(F.col("_price"), F.col("_price_kind")))
-    t = t.where(F.col("symbol").isNotNull() & F.col("price").isNotNull())
-    return t.select(*cols, F.col("pos").cast("int").alias("pos"), "symbol", "price",
-                    F.col("trade_time").alias("timestamp"))
+    t = with_price(t, "_price", "_price_kind", "price")
+    t = t.select(*cols, F.col("pos").cast("int").alias("pos"), "symbol", "price", F.col("trade_time").alias("timestamp"))
+    return where_computed(t, F.col("symbol").isNotNull() & F.col("price").isNotNull())
 
 
 def stock_keys(prints: DataFrame, symbols: list[str] | None = None) -> DataFrame:

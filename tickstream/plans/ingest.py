@@ -73,16 +73,17 @@ def rejected_tick_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks of accepted quotes whose price cannot be stored, with the reason."""
     root = work_folder(spark, "tick-quarantine")
     t = quotes.conform_ticks(quotes.tick_texts(quotes.quote_ticks(_decoded(spark, tables_dir))))
-    rows = t.where(F.col("reject").isNotNull()).select(
+    rows = quotes.where_computed(t.select(
         "partition", "offset", "name", F.col("price_text").alias("price"), F.col("quote_time").alias("timestamp"),
-        F.col("reject").alias("reason"))
+        F.col("reject").alias("reason")), F.col("reason").isNotNull())
     return write_beside(rows, root, "quarantine_ticks")
 
 
 def key_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored keys reached by two or more ticks of the log, and how the ticks differ."""
     t = quotes.conform_ticks(quotes.tick_texts(quotes.quote_ticks(_decoded(spark, tables_dir))))
-    t = t.where(F.col("price").isNotNull())
+    t = quotes.where_computed(t.select("name", "price", "timestamp", "partition", "offset", "price_text", "quote_time"),
+                              F.col("price").isNotNull())
     g = t.groupBy("name", "price", "timestamp").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.countDistinct("partition", "offset").alias("records"),
@@ -100,8 +101,8 @@ def late_ticks(spark: SparkSession, tables_dir: str, hours: int = 1) -> DataFram
     gap = F.unix_micros("prior") - F.unix_micros("quote_time")
     late = accepted.where(gap > F.lit(hours * 3_600_000_000)).withColumn("lateness_ms", F.floor(gap / F.lit(1000)).cast("long"))
     t = quotes.conform_ticks(quotes.quote_ticks(late, keep=("partition", "offset", "lateness_ms")))
-    return t.where(F.col("price").isNotNull()).select("partition", "offset", "name",
-                                                      F.col("quote_time").alias("timestamp"), "lateness_ms")
+    t = t.select("partition", "offset", "name", F.col("quote_time").alias("timestamp"), "lateness_ms", "price")
+    return quotes.where_computed(t, F.col("price").isNotNull()).drop("price")
 
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = quotes.conform_ticks(quotes.quote_ticks(d, keep=("day",)))
     per_tick = t.groupBy("day").agg(F.count(F.lit(1)).alias("ticks"),
                                     F.sum(F.col("price").isNull().cast("long")).alias("rejected"))
-    keys = t.where(F.col("price").isNotNull()).select("day", "name", "price", "timestamp").distinct()
+    keys = quotes.where_computed(t.select("day", "name", "price", "timestamp"), F.col("price").isNotNull()).distinct()
     store = read_price_store(spark, tables_dir).select("name", "price", "timestamp").withColumn("_in", F.lit(True))
     keys = keys.join(store, ["name", "price", "timestamp"], "left")
     per_key = keys.groupBy("day").agg(F.count(F.lit(1)).alias("keys"),

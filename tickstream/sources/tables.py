@@ -9,14 +9,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    JSON parsing dominates the cost of reading frames and messages; a table stored
+    as a single row group would otherwise be parsed by one task. A log of many
+    files already arrives in many partitions and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``feed, frame, received_at``: websocket frames as they landed."""
-    return spark.read.parquet(table_path(tables_dir, "feed_frames"))
+    return spread(spark.read.parquet(table_path(tables_dir, "feed_frames")))
 
 
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message log in Spark's Kafka envelope schema."""
-    return spark.read.parquet(table_path(tables_dir, "market_topic"))
+    return spread(spark.read.parquet(table_path(tables_dir, "market_topic")))
 
 
 def read_price_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions.sql import register_sql
@@ -133,11 +133,18 @@ def stock_trade_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _first_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trade prints of only the first copy (lowest partition, then offset) of each message value."""
-    d = _decoded(spark, tables_dir)
-    w = Window.partitionBy("value").orderBy("partition", "offset")
-    firsts = d.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-    return stock.trade_prints(stock.stock_messages(firsts))
+    """Trade prints of only the first copy (lowest partition, then offset) of each message value.
+
+    The first copy per value is found with a partial aggregation and joined back on
+    ``(value, partition, offset)``, so a value repeated very often is not gathered
+    into one task.
+    """
+    records = quotes.read_records(read_topic(spark, tables_dir))
+    firsts = records.where(F.col("value").isNotNull()).groupBy("value").agg(
+        F.min(F.struct("partition", "offset")).alias("_first"))
+    firsts = firsts.select("value", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"))
+    kept = records.join(firsts, ["value", "partition", "offset"], "left_semi")
+    return stock.trade_prints(stock.stock_messages(quotes.decode_records(kept)))
 
 
 def stock_symbol_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def _sort_key(row):
     out = []
     for kind, v in row:
         if kind == "f" and isinstance(v, float):
-            out.append((kind, float(f"{v:.6g}")))
+            out.append((kind, v if v.is_integer() else float(f"{v:.9g}")))
         elif v is None:
             out.append((kind, ""))
         else:

@@ -152,7 +152,9 @@ def test_frame_publisher_feeds_the_consumer(spark):
     log = spark.read.schema(ENVELOPE).parquet(f"{root}/log")
     assert log.count() == FR.crypto_messages(frames).count() + FR.stock_messages(frames).count()
     assert log.groupBy("partition", "offset").count().where("count > 1").count() == 0
-    assert spark.read.parquet(f"{root}/closed").count() == FR.heartbeats(frames).count()
+    from tickstream.streaming.producers import heartbeat_report
+
+    assert heartbeat_report(spark, f"{root}/closed").count() == FR.heartbeats(frames).count()
     decoded = quotes.decode_records(log)
     aapl = stock.stock_keys(stock.trade_prints(stock.stock_messages(decoded), keep=()), ["AAPL"])
     assert quotes.stored_keys(decoded).count() + aapl.count() > 0

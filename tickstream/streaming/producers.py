@@ -16,6 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.operators import frames as FR
 from tickstream.sources.publish import publish_to_folder
+from tickstream.streaming.state import BatchOutputs
+
+
+def heartbeat_report(spark, report_dir: str) -> DataFrame:
+    """The market-closed lines reported so far, one committed attempt per batch."""
+    return BatchOutputs(spark, report_dir, "batch").read_all("received_at timestamp, line string")
 
 
 def start_frame_publisher(frames: DataFrame, log_dir: str, report_dir: str, checkpoint: str,
@@ -27,7 +33,7 @@ def start_frame_publisher(frames: DataFrame, log_dir: str, report_dir: str, chec
         crypto = FR.crypto_messages(batch)
         stock = FR.stock_messages(batch).withColumn("message", FR.encode_twice(F.col("message")))
         publish_to_folder(spark, crypto.unionByName(stock), log_dir, topic)
-        FR.heartbeat_lines(batch).write.mode("overwrite").parquet(f"{report_dir}/batch={batch_id}")
+        BatchOutputs(spark, report_dir, "batch").write(FR.heartbeat_lines(batch), batch_id)
 
     w = frames.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:

@@ -172,3 +172,20 @@ def test_tick_list_round_trip(spark):
     assert [(x.name, x.price, x.timestamp) for x in row.t] == [
         ("b", "1.5", dt.datetime(2023, 11, 14, 22, 13, 20, 500000)),
         ("a", "2", dt.datetime(2023, 11, 14, 22, 13, 20, 500000))]
+
+
+def test_monitor_restart_keeps_counts(spark):
+    from tickstream.streaming import monitors as M
+
+    d = _small_dir(os.environ["TEST_DATA_DIR"])
+    root = _root()
+    keys = fresh_table(spark, root, "keys")
+    src = lambda: topic_stream(spark, table_path(d, "market_topic"))
+    M.start_tick_rate(src(), keys, f"{root}/state", f"{root}/ck", available_now=True).awaitTermination()
+    first = sorted(tuple(r) for r in M.tick_rates(f"{root}/state", spark).collect())
+    q = M.start_tick_rate(src(), keys, f"{root}/state", f"{root}/ck", available_now=True)
+    q.awaitTermination()
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 0
+    assert sorted(tuple(r) for r in M.tick_rates(f"{root}/state", spark).collect()) == first
+    total = sum(r[2] for r in first)
+    assert total == keys.read().count()

@@ -189,3 +189,14 @@ def test_monitor_restart_keeps_counts(spark):
     assert sorted(tuple(r) for r in M.tick_rates(f"{root}/state", spark).collect()) == first
     total = sum(r[2] for r in first)
     assert total == keys.read().count()
+
+
+def test_table_registered_again_over_its_files(spark):
+    root = _root()
+    table = fresh_table(spark, root, "again")
+    t0 = dt.datetime(2024, 3, 1, 1, 2, 3)
+    rows = [("a", 1.0, t0), ("b", 2.0, t0 + dt.timedelta(days=2))]
+    table.insert_if_absent(spark.createDataFrame(rows, "name string, price double, timestamp timestamp"))
+    spark.sql(f"DROP TABLE {table.name}")
+    again = PriceTable.create(spark, table.name, table.location)
+    assert sorted(tuple(r) for r in again.read().collect()) == sorted(rows)

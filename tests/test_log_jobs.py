@@ -6,7 +6,6 @@ import json
 
 import log_oracle as L
 import quote_oracle as O
-from pyspark.sql import functions as F
 
 from tickstream.plans import ingest, log, streams
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from tickstream.operators.sequence import hour_bucket, max_before, positions, previous_row, trailing_window
+from tickstream.operators.sequence import hour_bucket, positions, previous_row, trailing_window
 
 SERIES = ["timestamp", "price"]
 SUBSCRIBED = ["bitcoin", "ethereum", "monero", "litecoin", "dogecoin", "xrp"]

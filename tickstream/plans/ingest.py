@@ -9,7 +9,7 @@ from tickstream.functions.sql import register_sql
 from tickstream.operators import quotes, stock
 from tickstream.operators.log import offset_bucket
 from tickstream.operators.sequence import max_before
-from tickstream.plans.common import fresh_table, table_from_store, work_folder, write_beside
+from tickstream.plans.common import table_from_store, work_folder, write_beside
 from tickstream.session import prepare
 from tickstream.sources import read_price_store, read_topic, table_path, topic_stream
 from tickstream.streaming.ingest import start_price_ingest, start_stock_ingest

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
 
 from tickstream.operators import analytics as A
 from tickstream.plans.common import table_from_store, work_folder

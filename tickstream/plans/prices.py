@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from tickstream.operators import analytics as A
 from tickstream.plans.common import table_from_store, work_folder
 from tickstream.session import prepare

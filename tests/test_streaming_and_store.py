@@ -30,7 +30,9 @@ def test_restart_reads_nothing_and_replay_adds_nothing(spark):
     d = _small_dir(os.environ["TEST_DATA_DIR"])
     root = _root()
     table = fresh_table(spark, root, "prices")
-    src = lambda: topic_stream(spark, table_path(d, "market_topic"))
+    def src():
+        return topic_stream(spark, table_path(d, "market_topic"))
+
     q = start_price_ingest(src(), table, f"{root}/ck", available_now=True)
     q.awaitTermination()
     first = _rows(table)
@@ -180,7 +182,9 @@ def test_monitor_restart_keeps_counts(spark):
     d = _small_dir(os.environ["TEST_DATA_DIR"])
     root = _root()
     keys = fresh_table(spark, root, "keys")
-    src = lambda: topic_stream(spark, table_path(d, "market_topic"))
+    def src():
+        return topic_stream(spark, table_path(d, "market_topic"))
+
     M.start_tick_rate(src(), keys, f"{root}/state", f"{root}/ck", available_now=True).awaitTermination()
     first = sorted(tuple(r) for r in M.tick_rates(f"{root}/state", spark).collect())
     q = M.start_tick_rate(src(), keys, f"{root}/state", f"{root}/ck", available_now=True)

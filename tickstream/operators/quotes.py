@@ -37,7 +37,7 @@ def read_records(topic_df: DataFrame, topic: str = TOPIC) -> DataFrame:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Add the decoded message and the verdict of the quote rules to each record.
+    """Add the decoded message and the outcome of the quote rules to each record.
 
     Added columns: ``text``, ``parsed`` (VARIANT), ``kind`` (JSON kind of the
     top-level value), ``quote_time`` (the quote's instant, rounded half-even to the

@@ -204,3 +204,22 @@ def test_table_registered_again_over_its_files(spark):
     spark.sql(f"DROP TABLE {table.name}")
     again = PriceTable.create(spark, table.name, table.location)
     assert sorted(tuple(r) for r in again.read().collect()) == sorted(rows)
+
+
+def test_publish_numbers_offsets_after_the_log_end(spark):
+    from tickstream.sources.publish import publish_to_folder
+
+    root = _root()
+    t0 = dt.datetime(2024, 3, 1)
+    # Made-up messages for the test.
+    msgs = spark.createDataFrame([(t0 + dt.timedelta(seconds=i), f'{{"xrp":"{i}","timestamp":{i}}}') for i in range(50)],
+                                 "received_at timestamp, message string")
+    first = publish_to_folder(spark, msgs, f"{root}/log", partitions=3)
+    second = publish_to_folder(spark, msgs, f"{root}/log", partitions=3)
+    assert first.count() == second.count() == 50
+    log = spark.read.schema(ENVELOPE).parquet(f"{root}/log")
+    assert log.count() == 100 and log.select("partition", "offset").distinct().count() == 100
+    for p in range(3):
+        offs = sorted(r.offset for r in log.where(F.col("partition") == p).collect())
+        assert offs == list(range(len(offs)))
+    assert second.agg(F.min("offset")).first()[0] > 0

@@ -6,7 +6,7 @@
 * Return forecast: a linear model predicting a name's next hourly log return from
   its last three returns and their recent volatility, trained on the earlier part
   of the timeline and scored on the later part against a zero forecast.
-* Tick anomalies: per name, the median and median absolute deviation of tick log
+* Tick anomalies: per name, the median and interquartile range of tick log
   returns define normal behaviour; every tick gets a robust z-score.
 """
 
@@ -114,14 +114,17 @@ def return_forecast(prices: DataFrame, train_share: float = 0.8) -> DataFrame:
 
 
 def tick_anomalies(prices: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """Robust z-score of each tick's log return against its name's median and MAD."""
+    """Robust z-score of each tick's log return against its name's median and interquartile range.
+
+    One approximate-percentile pass per name gives the median and the quartiles;
+    the scale is IQR / 1.349, which equals the standard deviation for normal
+    returns and ignores the spikes it is meant to find.
+    """
     r = tick_returns(prices).where(F.col("log_return").isNotNull())
-    med = r.groupBy("name").agg(F.percentile_approx("log_return", 0.5, 10_000).alias("median"))
-    r = join_per_name(r, med)
-    mad = (r.withColumn("dev", F.abs(F.col("log_return") - F.col("median"))).groupBy("name")
-           .agg(F.percentile_approx("dev", 0.5, 10_000).alias("mad")))
-    r = join_per_name(r, mad)
-    scale = F.col("mad") * F.lit(1.4826)
-    score = F.when(scale > 0, F.abs(F.col("log_return") - F.col("median")) / scale)
+    q = F.percentile_approx("log_return", [0.25, 0.5, 0.75], 10_000)
+    stats = r.groupBy("name").agg(q.alias("q")).select(
+        "name", F.col("q")[1].alias("median"), ((F.col("q")[2] - F.col("q")[0]) / F.lit(1.349)).alias("scale"))
+    r = join_per_name(r, stats.cache())
+    score = F.when(F.col("scale") > 0, F.abs(F.col("log_return") - F.col("median")) / F.col("scale"))
     return r.select("name", "price", "timestamp", "log_return", score.alias("score"),
                     F.coalesce(score > threshold, F.lit(False)).alias("anomalous"))

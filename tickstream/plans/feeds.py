@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickstream.operators import frames as FR
 from tickstream.operators import quotes, stock
-from tickstream.plans.common import fresh_table, work_folder
+from tickstream.operators import log as L
+from tickstream.plans.common import fresh_table, work_folder, write_beside
 from tickstream.session import prepare
 from tickstream.sources import read_feed_frames
 from tickstream.sources.publish import publish_to_folder
@@ -47,16 +48,20 @@ def crypto_frames_publish(spark, tables_dir):
     """Publish the stamped crypto messages to a log folder and return them (received_at, message)."""
     root = work_folder(spark, "crypto-publish")
     messages = FR.crypto_messages(_frames(spark, tables_dir))
-    publish_to_folder(spark, messages, f"{root}/topic")
+    appended = publish_to_folder(spark, messages, f"{root}/topic")
+    write_beside(L.receipts(appended), root, "receipts")
     return messages
 
 
 def stock_frames_publish(spark, tables_dir):
     """Publish stamped stock messages, encoded twice, to a log folder; return them decoded once."""
     root = work_folder(spark, "stock-publish")
-    messages = FR.stock_messages(_frames(spark, tables_dir))
-    publish_to_folder(spark, messages.withColumn("wire", FR.encode_twice(F.col("message"))), f"{root}/topic",
-                      encoded="wire")
+    frames = _frames(spark, tables_dir)
+    messages = FR.stock_messages(frames)
+    appended = publish_to_folder(spark, messages.withColumn("wire", FR.encode_twice(F.col("message"))),
+                                 f"{root}/topic", encoded="wire")
+    write_beside(L.receipts(appended), root, "receipts")
+    write_beside(FR.heartbeat_lines(frames), root, "market_closed")
     return messages
 
 

@@ -45,12 +45,20 @@ def envelope(messages: DataFrame, topic: str, partitions: int, ends: DataFrame |
 
 
 def publish_to_folder(spark: SparkSession, messages: DataFrame, topic_dir: str, topic: str = "market_data",
-                      partitions: int = 12, encoded: str = "message") -> None:
-    """Append messages to a log folder of envelope Parquet files."""
+                      partitions: int = 12, encoded: str = "message") -> DataFrame:
+    """Append messages to a log folder of envelope Parquet files; return the appended envelope rows.
+
+    The envelope is checkpointed (to ``spark.checkpoint.dir``) before it is
+    appended: its offsets are numbered after the log's current end, so computing
+    it again after the append would number differently. The returned rows are the
+    receipts of this append.
+    """
     ends = _current_ends(spark, topic_dir, topic)
     if ends is not None and ends.count() > 100_000:
         raise ValueError("too many partitions in the log folder")
-    envelope(messages, topic, partitions, ends, encoded).write.mode("append").parquet(topic_dir)
+    rows = envelope(messages, topic, partitions, ends, encoded).checkpoint(eager=True)
+    rows.write.mode("append").parquet(topic_dir)
+    return rows
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = "market_data",

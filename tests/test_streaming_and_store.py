@@ -223,3 +223,34 @@ def test_publish_numbers_offsets_after_the_log_end(spark):
         offs = sorted(r.offset for r in log.where(F.col("partition") == p).collect())
         assert offs == list(range(len(offs)))
     assert second.agg(F.min("offset")).first()[0] > 0
+
+
+def test_monitors_agree_across_batches(spark):
+    from tickstream.streaming import monitors as M
+
+    d = _small_dir(os.environ["TEST_DATA_DIR"])
+    root = _root()
+    parts = _split_topic(spark, d, root, 3)
+    log_dir = f"{root}/log"
+    os.makedirs(log_dir)
+    for i, p in enumerate(parts):
+        f = [x for x in os.listdir(p) if x.endswith(".parquet")][0]
+        os.link(f"{p}/{f}", f"{log_dir}/f{i}.parquet")
+
+    def run(tag, files):
+        base = f"{root}/{tag}"
+        src = topic_stream(spark, log_dir, max_files_per_trigger=files)
+        keys = fresh_table(spark, base, "keys")
+        M.start_tick_rate(src, keys, f"{base}/rate", f"{base}/ck1", available_now=True).awaitTermination()
+        src = topic_stream(spark, log_dir, max_files_per_trigger=files)
+        M.start_latest_price(src, f"{base}/latest", f"{base}/ck2", available_now=True).awaitTermination()
+        src = topic_stream(spark, log_dir, max_files_per_trigger=files)
+        M.start_malformed_rate(src, f"{base}/bad", f"{base}/ck3", available_now=True).awaitTermination()
+        src = topic_stream(spark, log_dir, max_files_per_trigger=files)
+        M.start_top_names(src, f"{base}/top", f"{base}/ck4", k=2000, available_now=True).awaitTermination()
+        return (sorted(tuple(r) for r in M.tick_rates(f"{base}/rate", spark).collect()),
+                sorted(tuple(r) for r in M.latest_prices(f"{base}/latest", spark).collect()),
+                sorted(tuple(r) for r in M.malformed_rate(f"{base}/bad", spark).collect()),
+                sorted(tuple(r) for r in M.top_names(f"{base}/top", spark).collect()))
+
+    assert run("one", 10) == run("three", 1)

@@ -12,6 +12,7 @@ from tickstream.plans.common import fresh_table, work_folder, write_beside
 from tickstream.session import prepare
 from tickstream.sources import read_feed_frames
 from tickstream.sources.publish import publish_to_folder
+from tickstream.sources.tables import spread
 from tickstream.sources.topic import ENVELOPE
 
 
@@ -73,7 +74,7 @@ def feeds_to_prices(spark, tables_dir):
     publish_to_folder(spark, FR.crypto_messages(frames), log_dir)
     wire = FR.stock_messages(frames).withColumn("wire", FR.encode_twice(F.col("message")))
     publish_to_folder(spark, wire, log_dir, encoded="wire")
-    log = spark.read.schema(ENVELOPE).parquet(log_dir)
+    log = spread(spark.read.schema(ENVELOPE).parquet(log_dir))
     decoded = quotes.decode_records(quotes.read_records(log))
     crypto_keys = quotes.stored_keys(decoded)
     stock_keys = stock.stock_keys(stock.trade_prints(stock.stock_messages(decoded), keep=()), ["AAPL"])

@@ -133,3 +133,18 @@ def test_models_run(spark, tables_dir):
     assert all(r.rows > 0 and r.rmse >= 0 for r in metrics)
     scored = models.price_anomaly_model(spark, tables_dir)
     assert scored.count() > 0
+
+
+def test_hot_name_is_spread_over_tasks(spark):
+    # Made-up series: one name holds 95% of the rows over 200 hours.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("hot" if i % 20 else f"n{i % 7}", float(i % 97 + 1), t0 + dt.timedelta(minutes=3 * i)) for i in range(20000)]
+    df = spark.createDataFrame(rows, "name string, price double, timestamp timestamp")
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for out in (A.with_previous(df), A.series_positions(df)):
+            sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+            assert max(sizes) < 0.5 * len(rows), sizes
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)

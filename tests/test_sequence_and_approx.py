@@ -148,3 +148,35 @@ def test_hot_name_is_spread_over_tasks(spark):
             assert max(sizes) < 0.5 * len(rows), sizes
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+
+
+def test_anomaly_scores_match_brute_force(spark, tables_dir):
+    from tickstream.plans import models
+
+    by = collections.defaultdict(list)
+    for n, p, t in _store(tables_dir):
+        by[n].append((t.astimezone(dt.timezone.utc).replace(tzinfo=None), p))
+    returns = collections.defaultdict(list)
+    for n, xs in by.items():
+        xs.sort()
+        for (t0, p0), (t1, p1) in zip(xs, xs[1:]):
+            if p0 != 0 and p1 != 0 and p1 / p0 > 0:
+                returns[n].append(math.log(p1 / p0))
+
+    def q(sorted_xs, p):
+        return sorted_xs[max(0, math.ceil(p * len(sorted_xs)) - 1)]
+
+    stats = {}
+    for n, rs in returns.items():
+        s = sorted(rs)
+        stats[n] = (q(s, 0.5), (q(s, 0.75) - q(s, 0.25)) / 1.349)
+    checked = 0
+    for r in models.price_anomaly_model(spark, tables_dir).collect():
+        med, scale = stats[r.name]
+        if scale > 0:
+            assert math.isclose(r.score, abs(r.log_return - med) / scale, rel_tol=1e-9, abs_tol=1e-12)
+            assert r.anomalous == (r.score > 6.0)
+            checked += 1
+        else:
+            assert r.score is None and not r.anomalous
+    assert checked > 0

@@ -180,3 +180,28 @@ def test_anomaly_scores_match_brute_force(spark, tables_dir):
         else:
             assert r.score is None and not r.anomalous
     assert checked > 0
+
+
+def test_return_clusters_assign_nearest_centre(spark, tables_dir):
+    from tickstream.operators.models import fit_return_clusters
+    from tickstream.sources import read_price_store
+
+    assignments, centres, days = fit_return_clusters(read_price_store(spark, tables_dir), k=6)
+    closes = {}
+    for n, p, t in _store(tables_dir):
+        t = t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        key = (n, t.date())
+        if key not in closes or (t, p) > closes[key]:
+            closes[key] = (t, p)
+    profiles = collections.defaultdict(dict)
+    for (n, d), (_, p) in closes.items():
+        prev = closes.get((n, d - dt.timedelta(days=1)))
+        if prev and p > 0 and prev[1] > 0:
+            profiles[n][d] = math.log(p / prev[1])
+    got = assignments.collect()
+    assert {r.name for r in got} == {n for n, v in profiles.items() if len(v) >= 10}
+    for r in got:
+        x = [profiles[r.name].get(d, 0.0) for d in days]
+        dists = [math.dist(x, c) for c in centres]
+        assert math.isclose(r.distance, dists[r.cluster], rel_tol=1e-9, abs_tol=1e-12)
+        assert dists[r.cluster] <= min(dists) + 1e-9

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,33 +45,44 @@ def daily_returns(prices: DataFrame) -> DataFrame:
     return r.select("name", "day", F.ln(F.col("close") / F.col("prev_close")).alias("ret"))
 
 
-def return_clusters(prices: DataFrame, k: int = 6, min_days: int = 10, seed: int = 7) -> DataFrame:
-    """Cluster names with at least ``min_days`` daily returns by their return profile over all days."""
+_CLUSTER_SCHEMA = "name string, cluster int, days long, distance double"
+
+
+def fit_return_clusters(prices: DataFrame, k: int = 6, min_days: int = 10, seed: int = 7):
+    """Fit k-means on daily return profiles; return ``(assignments, centres, days)``.
+
+    A profile has one coordinate per calendar day with any return (0.0 where the
+    name has none); only names with at least ``min_days`` returns are clustered.
+    """
+    spark = prices.sparkSession
     r = daily_returns(prices)
     days = [row.day for row in r.select("day").distinct().orderBy("day").collect()]
+    empty = spark.createDataFrame([], _CLUSTER_SCHEMA)
     if not days:
-        return prices.sparkSession.createDataFrame([], "name string, cluster int, days long, distance double")
-    index = {d: i for i, d in enumerate(days)}
-    day_index = prices.sparkSession.createDataFrame([(d, i) for d, i in index.items()], "day date, i int")
+        return empty, [], days
+    day_index = spark.createDataFrame([(d, i) for i, d in enumerate(days)], "day date, i int")
     r = r.join(F.broadcast(day_index), "day")
     profile = r.groupBy("name").agg(F.count(F.lit(1)).alias("days"),
                                     F.map_from_entries(F.collect_list(F.struct("i", "ret"))).alias("m"))
     profile = profile.where(F.col("days") >= min_days)
-    n = len(days)
-    vec = F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
+    vec = F.transform(F.sequence(F.lit(0), F.lit(len(days) - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
     data = profile.select("name", "days", array_to_vector(vec).alias("features")).cache()
     if data.count() < k:
         data.unpersist()
-        return prices.sparkSession.createDataFrame([], "name string, cluster int, days long, distance double")
+        return empty, [], days
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6).fit(data)
-    out = model.transform(data)
-    centres = prices.sparkSession.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>")
-    out = out.withColumn("cluster", F.col("prediction").cast("int")).join(F.broadcast(centres), "cluster")
-    from pyspark.ml.functions import vector_to_array
+    centres = [[float(x) for x in c] for c in model.clusterCenters()]
+    centre_df = spark.createDataFrame(list(enumerate(centres)), "cluster int, centre array<double>")
+    out = model.transform(data).withColumn("cluster", F.col("prediction").cast("int"))
+    out = out.join(F.broadcast(centre_df), "cluster")
     dist = F.sqrt(F.aggregate(F.zip_with(vector_to_array("features"), "centre", lambda a, b: (a - b) * (a - b)),
                               F.lit(0.0), lambda acc, x: acc + x))
-    return out.select("name", "cluster", "days", dist.alias("distance"))
+    return out.select("name", "cluster", "days", dist.alias("distance")), centres, days
+
+
+def return_clusters(prices: DataFrame, k: int = 6, min_days: int = 10, seed: int = 7) -> DataFrame:
+    """Cluster names with at least ``min_days`` daily returns by their return profile over all days."""
+    return fit_return_clusters(prices, k, min_days, seed)[0]
 
 
 def forecast_features(prices: DataFrame) -> DataFrame:

@@ -21,31 +21,31 @@ def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_feed_frames(spark, tables_dir)
 
 
-def heartbeat_log(spark, tables_dir):
+def heartbeat_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.heartbeat_lines(_frames(spark, tables_dir))
 
 
-def duplicate_frames(spark, tables_dir):
+def duplicate_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.duplicate_frames(_frames(spark, tables_dir))
 
 
-def feed_frame_summary(spark, tables_dir):
+def feed_frame_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.frame_summary(_frames(spark, tables_dir))
 
 
-def feed_outages(spark, tables_dir):
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.feed_outages(_frames(spark, tables_dir), 300.0)
 
 
-def market_closed_periods(spark, tables_dir):
+def market_closed_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.market_closed_periods(_frames(spark, tables_dir), 300.0)
 
 
-def unsubscribed_assets(spark, tables_dir):
+def unsubscribed_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FR.unsubscribed_assets(_frames(spark, tables_dir))
 
 
-def crypto_frames_publish(spark, tables_dir):
+def crypto_frames_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the stamped crypto messages to a log folder and return them (received_at, message)."""
     root = work_folder(spark, "crypto-publish")
     messages = FR.crypto_messages(_frames(spark, tables_dir))
@@ -54,7 +54,7 @@ def crypto_frames_publish(spark, tables_dir):
     return messages
 
 
-def stock_frames_publish(spark, tables_dir):
+def stock_frames_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish stamped stock messages, encoded twice, to a log folder; return them decoded once."""
     root = work_folder(spark, "stock-publish")
     frames = _frames(spark, tables_dir)
@@ -66,7 +66,7 @@ def stock_frames_publish(spark, tables_dir):
     return messages
 
 
-def feeds_to_prices(spark, tables_dir):
+def feeds_to_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both feeds through stamping and one shared log, then the consumer into an empty price table."""
     root = work_folder(spark, "feeds-to-prices")
     frames = _frames(spark, tables_dir)

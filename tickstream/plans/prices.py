@@ -19,108 +19,110 @@ def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_price_store(spark, tables_dir)
 
 
-def asset_catalog(spark, tables_dir):
+def asset_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.asset_catalog(_prices(spark, tables_dir))
 
 
-def heavy_hitter_names(spark, tables_dir):
+def heavy_hitter_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.heavy_hitters(_prices(spark, tables_dir), 20)
 
 
-def same_instant_prices(spark, tables_dir):
+def same_instant_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.same_instant_prices(_prices(spark, tables_dir))
 
 
-def latest_price(spark, tables_dir):
+def latest_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.latest_price(_prices(spark, tables_dir))
 
 
-def price_as_of(spark, tables_dir, instant: dt.datetime = dt.datetime(2024, 3, 1, tzinfo=UTC)):
+def price_as_of(spark: SparkSession, tables_dir: str,
+                instant: dt.datetime = dt.datetime(2024, 3, 1, tzinfo=UTC)) -> DataFrame:
     return A.price_as_of(_prices(spark, tables_dir), instant)
 
 
-def price_history_lookup(spark, tables_dir, name: str = "bitcoin",
+def price_history_lookup(spark: SparkSession, tables_dir: str, name: str = "bitcoin",
                          start: dt.datetime = dt.datetime(2024, 2, 1, tzinfo=UTC),
-                         end: dt.datetime = dt.datetime(2024, 2, 2, tzinfo=UTC)):
+                         end: dt.datetime = dt.datetime(2024, 2, 2, tzinfo=UTC)) -> DataFrame:
     return A.history(_prices(spark, tables_dir), name, start, end)
 
 
-def stale_names(spark, tables_dir):
+def stale_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     prices = _prices(spark, tables_dir)
     now = A.newest_tick(prices)
     return A.stale_names(prices, now, 3600)
 
 
-def ohlc_1m(spark, tables_dir):
+def ohlc_1m(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.ohlc(_prices(spark, tables_dir), "minute")
 
 
-def daily_ohlc(spark, tables_dir):
+def daily_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.daily_ohlc(_prices(spark, tables_dir))
 
 
-def top_movers_daily(spark, tables_dir):
+def top_movers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_movers_daily(_prices(spark, tables_dir), 10)
 
 
-def price_spike_ticks(spark, tables_dir):
+def price_spike_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.price_spikes(_prices(spark, tables_dir), 0.10)
 
 
-def price_gaps(spark, tables_dir):
+def price_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.price_gaps(_prices(spark, tables_dir), 6.0)
 
 
-def tick_returns(spark, tables_dir):
+def tick_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.tick_returns(_prices(spark, tables_dir))
 
 
-def realized_volatility_hourly(spark, tables_dir):
+def realized_volatility_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.realized_volatility_hourly(_prices(spark, tables_dir))
 
 
-def moving_average_20(spark, tables_dir):
+def moving_average_20(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.moving_average(_prices(spark, tables_dir), 20)
 
 
-def ewma_price(spark, tables_dir):
+def ewma_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.ewma(_prices(spark, tables_dir), 0.1)
 
 
-def price_clustered_order(spark, tables_dir):
+def price_clustered_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row's position in clustering order; the rows are also stored in that layout."""
     root = work_folder(spark, "clustered-order")
     table_from_store(spark, tables_dir, root)
     return A.clustered_positions(_prices(spark, tables_dir))
 
 
-def minute_close_pivot(spark, tables_dir):
+def minute_close_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.minute_close_pivot(_prices(spark, tables_dir))
 
 
-def minute_grid_fill(spark, tables_dir, start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=UTC),
-                     end: dt.datetime = dt.datetime(2024, 3, 8, tzinfo=UTC)):
+def minute_grid_fill(spark: SparkSession, tables_dir: str,
+                     start: dt.datetime = dt.datetime(2024, 1, 1, tzinfo=UTC),
+                     end: dt.datetime = dt.datetime(2024, 3, 8, tzinfo=UTC)) -> DataFrame:
     return A.minute_grid(_prices(spark, tables_dir), start, end)
 
 
-def asof_stock_crypto(spark, tables_dir):
+def asof_stock_crypto(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.asof_join(_prices(spark, tables_dir), "AAPL", "bitcoin")
 
 
-def cross_asset_correlation(spark, tables_dir):
+def cross_asset_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns = A.hourly_returns(_prices(spark, tables_dir), A.SUBSCRIBED)
     return A.pairwise_correlation(returns, 3)
 
 
-def distinct_names_approx(spark, tables_dir):
+def distinct_names_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.distinct_names_per_day(_prices(spark, tables_dir))
 
 
-def price_quantiles_approx(spark, tables_dir):
+def price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.price_quantiles(_prices(spark, tables_dir))
 
 
-def price_table_compaction(spark, tables_dir):
+def price_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the table, rewrite every day into fewer clustered files, and return its rows with day."""
     root = work_folder(spark, "compaction")
     table = table_from_store(spark, tables_dir, root)

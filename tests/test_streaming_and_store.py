@@ -254,3 +254,23 @@ def test_monitors_agree_across_batches(spark):
                 sorted(tuple(r) for r in M.top_names(f"{base}/top", spark).collect()))
 
     assert run("one", 10) == run("three", 1)
+
+
+def test_fragmented_days_are_compacted(spark):
+    root = _root()
+    table = fresh_table(spark, root, "frag")
+    t0 = dt.datetime(2024, 3, 1, 12)
+    schema = "name string, price double, timestamp timestamp"
+    for i in range(4):
+        # Made-up ticks: four small inserts into the same two days.
+        rows = [("a", float(i * 10 + j), t0 + dt.timedelta(minutes=j)) for j in range(3)]
+        rows += [("b", float(i), t0 + dt.timedelta(days=1))]
+        table.insert_if_absent(spark.createDataFrame(rows, schema))
+    before = _rows(table)
+    counts = table.files_per_day()
+    assert counts["2024-03-01"] >= 4
+    days = table.fragmented_days(min_files=4)
+    assert dt.date(2024, 3, 1) in days
+    table.compact(days=days)
+    assert table.files_per_day()["2024-03-01"] == 1
+    assert _rows(table) == before

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+HUB_ROUNDS = 3
+"""How often items are compared with a random one of their bucket before all remaining pairs are."""
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` of every item that ``links`` (``a, b`` longs) joins to a smaller one.
 
@@ -32,23 +36,41 @@ def components(links: DataFrame) -> DataFrame:
         stars = small.select("e.*").where("u != v").distinct().checkpoint()
 
 
+def sharing(members: DataFrame) -> DataFrame:
+    """Those of the items (``bucket, id``) that share their bucket with another, as a stored table."""
+    shared = members.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
+    return members.join(shared, "bucket").select("bucket", "id", "least").distinct().checkpoint()
+
+
 def components_in_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components, as :func:`components` returns them, of items (``bucket, id``) that share buckets.
+    """Components, as :func:`components` returns them, of items that share buckets (see :func:`sharing`).
 
     ``confirm`` returns those of the pairs ``a, b`` that are linked, as a stored table. The result is
     what confirming every pair within every bucket would give, but each item is first compared with one
-    other of its bucket. Only pairs that this leaves in different components are then compared, so a
-    large group of copies costs about one comparison each.
+    other of its bucket, then with a random one of the bucket's largest component so far. Only pairs
+    that this leaves in different components are compared one by one, so a large group of copies costs
+    a few comparisons each.
     """
-    shared = members.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("top")).where("hub < top")
-    members = members.join(shared.drop("top"), "bucket").where("id != hub").distinct().checkpoint()
-    links = confirm(members.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
+    links = confirm(members.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct())
     found = components(links)
+    for last in [False] * (HUB_ROUNDS - 1) + [True]:
+        placed = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("c"))
+        parts = placed.groupBy("bucket", "c").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "bucket", F.lit(last)), "id")).alias("drawn"))
+        main = parts.groupBy("bucket").agg(F.max(F.struct("n", "c", F.col("drawn.id").alias("hub"))).alias("main"), F.count("*").alias("parts"))
+        placed = placed.join(main.where("parts > 1").select("bucket", F.col("main.c").alias("main"), F.col("main.hub").alias("hub")), "bucket").checkpoint()
+        apart = placed.where("c != main")
+        if apart.isEmpty():
+            return found
+        more = confirm(apart.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        found = components(links)
 
-    placed = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("c"))
-    parts = placed.groupBy("bucket", "c").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.max(F.struct("n", "c")).alias("main"), F.count("*").alias("parts"))
-    placed = placed.join(parts.where("parts > 1").select("bucket", F.col("main.c").alias("main")), "bucket").checkpoint()
+    placed = placed.select("bucket", "id", "main", "hub").join(found, "id", "left").withColumn("c", F.coalesce("component", "id"))
+    main = placed.where("id = hub").select("bucket", F.col("c").alias("main"))
+    placed = placed.select("bucket", "id", "c", "hub").join(main, "bucket").checkpoint()
     apart = placed.where("c != main").select("bucket", F.col("id").alias("x"), F.col("c").alias("cx"))
-    rest = apart.join(placed, "bucket").where("cx != c and (c = main or x < id)")
+    rest = apart.join(placed.where("id != hub"), "bucket").where("cx != c and (c = main or x < id)")
     more = confirm(rest.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
     return found if more.isEmpty() else components(links.unionByName(more))

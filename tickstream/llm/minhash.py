@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.graph import components_in_buckets
+from tickstream.llm.graph import components_in_buckets, sharing
 
 BANDS, ROWS = 32, 5
 """Pairs of similarity 0.8 share none of 32 bands of 5 hashes in 3 of a million cases."""
@@ -97,7 +97,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInPandas(run, "a long, b long")
 
 
-def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` whose full shingle sets are similar enough."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -112,11 +112,8 @@ def _links(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, pe
                 linked.append(100 * both >= percent * (len(seen) + len(other) - both))
             yield frame.loc[linked, ["a", "b"]]
 
-    likely = _likely(pairs, classes, percent).checkpoint()
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").checkpoint()
     side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias("t" + x))
-    return likely.join(side("b"), "b").join(side("a"), "a").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long").distinct().checkpoint()
+    return _likely(pairs, classes, percent).join(side("b"), "b").join(side("a"), "a").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long").distinct().checkpoint()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -131,8 +128,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     signed = _signed(docs, words).checkpoint()
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "signature").agg(F.min("doc_id").alias("id")).checkpoint()
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * (4 * ROWS) + 1, F.lit(4 * ROWS)))))
-    members = classes.select("id", band.alias("band", "bucket")).drop("band")
-    found = components_in_buckets(members, lambda pairs: _links(pairs, docs, classes, words, percent))
+    members = sharing(classes.select("id", band.alias("band", "bucket")).drop("band"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
+    found = components_in_buckets(members, lambda pairs: _links(pairs, texts, classes, words, percent))
 
     ids = signed.where("n_shingles > 0 and doc_id is not null").join(classes.select("set_id", "id"), "set_id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     return _with_components(signed, ids, found)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.graph import components_in_buckets
+from tickstream.llm.graph import components_in_buckets, sharing
 
 TABLES, HASHES = 10, 3
 BLOCK = 512
@@ -113,7 +113,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         return both.select("a", "b", "va", "vb").mapInPandas(run, "a long, b long").distinct().checkpoint()
 
     members = classes.select("id", F.xxhash64("label").alias("label"), "vector").mapInPandas(hashed, "id long, label long, key long, size int")
-    found = components_in_buckets(members.select(F.xxhash64("label", "key", "size").alias("bucket"), "id"), confirm)
+    found = components_in_buckets(sharing(members.select(F.xxhash64("label", "key", "size").alias("bucket"), "id")), confirm)
 
     # Every link lies within a component, so comparing components in blocks counts each link once.
     placed = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())

@@ -144,7 +144,8 @@ def test_hot_name_is_spread_over_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         for out in (A.with_previous(df), A.series_positions(df)):
-            sizes = [r["count"] for r in out.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+            made = F.count(F.coalesce(F.col(out.columns[-1]).cast("string"), F.lit("")))  # the window's column, so that it runs
+            sizes = [r["n"] for r in out.groupBy(F.spark_partition_id().alias("p")).agg(made.alias("n")).collect()]
             assert max(sizes) < 0.5 * len(rows), sizes
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
@@ -199,9 +200,50 @@ def test_return_clusters_assign_nearest_centre(spark, tables_dir):
         if prev and p > 0 and prev[1] > 0:
             profiles[n][d] = math.log(p / prev[1])
     got = assignments.collect()
-    assert {r.name for r in got} == {n for n, v in profiles.items() if len(v) >= 10}
+    assert {r.name for r in got} == set(profiles)
     for r in got:
         x = [profiles[r.name].get(d, 0.0) for d in days]
         dists = [math.dist(x, c) for c in centres]
         assert math.isclose(r.distance, dists[r.cluster], rel_tol=1e-9, abs_tol=1e-12)
         assert dists[r.cluster] <= min(dists) + 1e-9
+
+
+def test_small_alpha_is_exact_across_chunks(spark):
+    rows = [("a", float(i % 13 + 1), dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i)) for i in range(400)]
+    df = spark.createDataFrame(rows + [("b", 5.0, dt.datetime(2024, 1, 1))], "name string, price double, timestamp timestamp")
+    got = {(r.name, r.timestamp): r.ewma for r in A.ewma(df, 0.001, chunk=37).collect()}
+    value = rows[0][1]
+    for name, price, at in rows:
+        value = 0.001 * price + 0.999 * value
+        assert math.isclose(got[name, at], value, rel_tol=1e-12)
+    assert got["b", dt.datetime(2024, 1, 1)] == 5.0 and len(got) == 401
+
+
+def test_every_pair_of_assets_has_a_correlation_row(spark):
+    from tickstream.operators.analytics import SUBSCRIBED, pairwise_correlation
+
+    hour = lambda h: dt.datetime(2024, 1, 1, h)
+    rows = [("bitcoin", hour(h), float(h % 3)) for h in range(6)] + [("ethereum", hour(h), -2.0 * (h % 3)) for h in range(6)] + [("xrp", hour(9), 1.0)]
+    out = {(r.asset_a, r.asset_b): (r.n, r["corr"]) for r in pairwise_correlation(spark.createDataFrame(rows, "name string, hour timestamp, ret double"), SUBSCRIBED).collect()}
+    assert len(out) == 15
+    assert out["bitcoin", "ethereum"][0] == 6 and math.isclose(out["bitcoin", "ethereum"][1], -1.0)
+    assert out["bitcoin", "xrp"] == (0, None) and out["dogecoin", "monero"] == (0, None)
+
+
+def test_name_variants_share_a_folded_form(spark):
+    rows = [("Bitcoin",), ("bitcoin ",), ("bit\u200bcoin",), ("bitcoin",), ("bitcoin",), ("xrp",), ("caf\u00e9",), ("cafe",)]
+    out = sorted((r.folded, r.name, r.rows) for r in A.name_variants(spark.createDataFrame(rows, "name string")).collect())
+    assert out == sorted([("bitcoin", "Bitcoin", 1), ("bitcoin", "bitcoin ", 1), ("bitcoin", "bit\u200bcoin", 1), ("bitcoin", "bitcoin", 2)])
+
+
+def test_forecast_lags_are_consecutive_hours(spark):
+    from tickstream.operators.models import forecast_features
+
+    hours = [0, 1, 2, 3, 4, 5, 8, 9, 10, 11, 12]
+    price = {h: 100.0 + (h * 7) % 5 for h in hours}
+    df = spark.createDataFrame([("a", price[h], dt.datetime(2024, 1, 1, h)) for h in hours], "name string, price double, timestamp timestamp")
+    ret = {h: math.log(price[h] / price[h - 1]) for h in hours if h - 1 in price}
+    want = {h: (ret[h], ret[h - 1], ret[h - 2], ret[h + 1]) for h in ret if {h - 1, h - 2, h + 1} <= set(ret)}
+    got = {r.hour.hour: (r.lag1, r.lag2, r.lag3, r.label) for r in forecast_features(df).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(x, y, abs_tol=1e-12) for h in want for x, y in zip(got[h], want[h]))

@@ -274,3 +274,56 @@ def test_fragmented_days_are_compacted(spark):
     table.compact(days=days)
     assert table.files_per_day()["2024-03-01"] == 1
     assert _rows(table) == before
+
+
+TICKS = "name string, price double, timestamp timestamp"
+
+
+def test_inserts_during_and_after_compaction_are_kept(spark):
+    table = fresh_table(spark, _root(), "busy")
+    tick = lambda i: (f"n{i}", float(i), dt.datetime(2024, 3, 1, 1, i))
+    table.insert_if_absent(spark.createDataFrame([tick(1)], TICKS))
+    listed, listings = table._files, []
+
+    def listing():
+        listings.append(1)
+        if len(listings) == 2:  # the rewrite is done and the day not yet switched
+            table.insert_if_absent(spark.createDataFrame([tick(2)], TICKS))
+        return listed()
+
+    table._files = listing
+    assert table.compact() == [dt.date(2024, 3, 1)] and len(listings) == 2
+    assert _rows(table) == [tick(1), tick(2)]
+    table.insert_if_absent(spark.createDataFrame([tick(3)], TICKS))
+    spark.sql(f"DROP TABLE {table.name}")
+    again = PriceTable.create(spark, table.name, table.location)
+    again.insert_if_absent(spark.createDataFrame([tick(1), tick(4)], TICKS))
+    assert _rows(again) == [tick(i) for i in range(1, 5)]
+
+
+def test_time_range_reads_only_its_days(spark):
+    table = fresh_table(spark, _root(), "ranges")
+    rows = [("a", float(d), dt.datetime(2024, 3, d, 12)) for d in range(1, 8)]
+    table.insert_if_absent(spark.createDataFrame(rows, TICKS))
+    found = table.read(dt.datetime(2024, 3, 3), dt.datetime(2024, 3, 4, 12))
+    assert [r.price for r in found.collect()] == [3.0]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "day" in plan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_top_names_with_more_names_than_counters(spark):
+    from tickstream.streaming import monitors
+
+    # Made-up messages: many names with one tick each, then one just above a hundredth of all ticks.
+    def log(folder, names):
+        rows = [(None, ('{"%s": "1.5", "timestamp": %d.5}' % (n, 1709251200 + i)).encode(), "market_data", 0, i, dt.datetime(2024, 3, 1), 0, None) for i, n in enumerate(names)]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
+
+    root = _root()
+    run = lambda: monitors.start_top_names(topic_stream(spark, f"{root}/log"), f"{root}/state", f"{root}/ck", k=200, available_now=True).awaitTermination()
+    log(f"{root}/log", [f"once{i}" for i in range(500)])
+    run()
+    assert monitors.top_names(f"{root}/state", spark, k=200).collect() == []
+    log(f"{root}/log", ["often"] * 12 + [f"more{i}" for i in range(500)])
+    run()
+    assert [r.name for r in monitors.top_names(f"{root}/state", spark, k=200).collect()] == ["often"]

@@ -11,11 +11,11 @@ that look at the previous row or a trailing window use the bucketed helpers of
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from tickstream.operators.sequence import hour_bucket, positions, previous_row, trailing_window
 
@@ -152,36 +152,51 @@ def moving_average(prices: DataFrame, n: int = 20, chunk: int = 200_000) -> Data
     return d.where(~F.col("_halo")).select("name", "price", "timestamp", "window_rows", "sma")
 
 
-# Rows of history replayed before a chunk so the smoothed value has converged:
-# the start value's weight after this many steps is 0.9 ** 700, about 1e-32.
-EWMA_HALO = 700
+def _chunk_starts(rows: DataFrame, alpha: float, chunk: int) -> DataFrame:
+    """``name, _chunk, start``: the smoothed value just before each chunk but a name's first.
 
-_EWMA_OUT = StructType([StructField("name", StringType()), StructField("price", DoubleType()),
-                        StructField("timestamp", TimestampType()), StructField("ewma", DoubleType()),
-                        StructField("_halo", LongType())])
+    A full chunk adds a weighted sum of its prices to what is left of the value before it, so only one
+    row per chunk is carried forward.
+    """
+    left = F.pow(F.lit(1 - alpha), (F.col("_chunk") + 1) * chunk - F.col("pos"))
+    weight = F.when(F.col("pos") == 1, F.lit(1.0)).otherwise(F.lit(alpha)) * left
+    sums = rows.groupBy("name", "_chunk").agg(F.sum(F.col("price") * weight).alias("sum"), F.count("*").alias("n")).where(F.col("n") == chunk)
+
+    def carry(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, value, starts = pdf.sort_values("_chunk"), 0.0, []
+        for part in pdf["sum"]:
+            value = part + (1 - alpha) ** chunk * value
+            starts.append(value)
+        return pd.DataFrame({"name": pdf["name"], "_chunk": pdf["_chunk"] + 1, "start": starts})
+
+    return sums.groupBy("name").applyInPandas(carry, "name string, _chunk long, start double")
 
 
 def ewma(prices: DataFrame, alpha: float = 0.1, chunk: int = 200_000) -> DataFrame:
     """Exponentially weighted moving average per name: e0 = p0, e = alpha * p + (1 - alpha) * e_prev.
 
-    Rows are cut into position chunks per name; each chunk is preceded by
-    ``EWMA_HALO`` rows of its predecessor and smoothed with pandas in one
-    Arrow batch per chunk, so a hot name is spread over many tasks.
+    Rows are cut into position chunks per name, so a hot name is spread over many tasks. Each chunk
+    starts from the exact value at the end of the one before, and its sorted rows are streamed through
+    pandas batch by batch.
     """
-    d = trailing_window(series_positions(prices), ["name"], "pos", EWMA_HALO, chunk)
-    d = d.select("name", "price", "timestamp", "pos", "_chunk", F.col("_halo").cast("long").alias("_halo"))
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["name", "_chunk", "pos"])
-        pdf["ewma"] = (pdf.groupby(["name", "_chunk"], sort=False)["price"]
-                       .transform(lambda s: s.ewm(alpha=alpha, adjust=False).mean()))
-        return pdf[["name", "price", "timestamp", "ewma", "_halo"]]
-
-    # Many short series share one pandas call; one series never exceeds a chunk plus its halo.
-    groups = max(1, prices.sparkSession.sparkContext.defaultParallelism * 4)
-    d = d.withColumn("_group", F.pmod(F.xxhash64("name", "_chunk"), F.lit(groups)))
-    out = d.groupBy("_group").applyInPandas(smooth, schema=_EWMA_OUT)
-    return out.where(F.col("_halo") == 0).drop("_halo")
+    rows = series_positions(prices).withColumn("_chunk", F.floor((F.col("pos") - 1) / chunk))
+    rows = rows.join(_chunk_starts(rows, alpha, chunk), ["name", "_chunk"], "left")
+
+    def smooth(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, value = None, None
+        for pdf in frames:
+            parts = []
+            for found, part in pdf.groupby(["name", "_chunk"], sort=False, dropna=False):
+                first = part["start"].iloc[0]
+                before = value if found == key else part["price"].iloc[0] if pd.isna(first) else first
+                smoothed = pd.concat([pd.Series([before]), part["price"]]).ewm(alpha=alpha, adjust=False).mean()
+                parts.append(smoothed.iloc[1:])
+                key, value = found, smoothed.iloc[-1]
+            if parts:
+                yield pdf[["name", "price", "timestamp"]].assign(ewma=pd.concat(parts).to_numpy())
+
+    dealt = rows.repartition("name", "_chunk").sortWithinPartitions("name", "_chunk", "pos")
+    return dealt.select("name", "_chunk", "start", "price", "timestamp").mapInPandas(smooth, "name string, price double, timestamp timestamp, ewma double")
 
 
 def clustered_positions(prices: DataFrame) -> DataFrame:
@@ -262,15 +277,22 @@ def hourly_returns(prices: DataFrame, names: list[str] | None = None) -> DataFra
     return r.select("name", "hour", F.ln(F.col("close") / F.col("prev_close")).alias("ret"))
 
 
-def pairwise_correlation(returns: DataFrame, min_n: int = 3) -> DataFrame:
-    """Pearson correlation of returns for every pair of names sharing hours (few names only)."""
-    a = returns.select(F.col("name").alias("asset_a"), "hour", F.col("ret").alias("ra"))
-    b = returns.select(F.col("name").alias("asset_b"), "hour", F.col("ret").alias("rb"))
+def pairwise_correlation(returns: DataFrame, names: list[str], min_n: int = 3) -> DataFrame:
+    """Pearson correlation of hourly returns for every pair of ``names``.
+
+    Each pair has a row. ``corr`` is null with fewer than ``min_n`` shared hours or without variation.
+    """
+    ordered = sorted(set(names), key=lambda name: name.encode())
+    pairs = returns.sparkSession.createDataFrame([(a, b) for i, a in enumerate(ordered) for b in ordered[i + 1:]], "asset_a string, asset_b string")
+    mine = returns.where(F.col("name").isin(ordered))
+    a = mine.select(F.col("name").alias("asset_a"), "hour", F.col("ret").alias("ra"))
+    b = mine.select(F.col("name").alias("asset_b"), "hour", F.col("ret").alias("rb"))
     j = a.join(b, "hour").where(F.col("asset_a").cast("binary") < F.col("asset_b").cast("binary"))
     g = j.groupBy("asset_a", "asset_b").agg(F.count(F.lit(1)).alias("n"), F.corr("ra", "rb").alias("c"),
                                            F.stddev_pop("ra").alias("sa"), F.stddev_pop("rb").alias("sb"))
     ok = (F.col("n") >= min_n) & (F.col("sa") > 0) & (F.col("sb") > 0) & ~F.isnan("c")
-    return g.select("asset_a", "asset_b", "n", F.when(ok, F.col("c")).alias("corr"))
+    return pairs.join(g, ["asset_a", "asset_b"], "left").select(
+        "asset_a", "asset_b", F.coalesce("n", F.lit(0)).alias("n"), F.when(ok, F.col("c")).alias("corr"))
 
 
 def distinct_names_per_day(prices: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -22,21 +22,6 @@ from pyspark.sql import functions as F
 
 from tickstream.operators.analytics import hourly_returns, tick_returns
 
-# Per-name summary tables have one row per name; they are broadcast only below this size.
-BROADCAST_ROWS = 2_000_000
-
-
-def join_per_name(big: DataFrame, per_name: DataFrame, on: str = "name") -> DataFrame:
-    """Join a per-name table to a large one, broadcasting it when its row count is small.
-
-    A shuffle join on name alone would send all rows of a hot name to one task, so
-    the small side is broadcast whenever its measured size allows.
-    """
-    rows = per_name.count()
-    side = F.broadcast(per_name) if rows <= BROADCAST_ROWS else per_name
-    return big.join(side, on)
-
-
 def daily_returns(prices: DataFrame) -> DataFrame:
     closes = (prices.withColumn("day", F.to_date("timestamp")).groupBy("name", "day")
               .agg(F.max(F.struct("timestamp", "price"))["price"].alias("close")))
@@ -48,11 +33,12 @@ def daily_returns(prices: DataFrame) -> DataFrame:
 _CLUSTER_SCHEMA = "name string, cluster int, days long, distance double"
 
 
-def fit_return_clusters(prices: DataFrame, k: int = 6, min_days: int = 10, seed: int = 7):
+def fit_return_clusters(prices: DataFrame, k: int = 6, seed: int = 7):
     """Fit k-means on daily return profiles; return ``(assignments, centres, days)``.
 
     A profile has one coordinate per calendar day with any return (0.0 where the
-    name has none); only names with at least ``min_days`` returns are clustered.
+    name has none). Every name with a return is clustered; fewer distinct profiles than ``k`` give
+    fewer clusters.
     """
     spark = prices.sparkSession
     r = daily_returns(prices)
@@ -64,12 +50,8 @@ def fit_return_clusters(prices: DataFrame, k: int = 6, min_days: int = 10, seed:
     r = r.join(F.broadcast(day_index), "day")
     profile = r.groupBy("name").agg(F.count(F.lit(1)).alias("days"),
                                     F.map_from_entries(F.collect_list(F.struct("i", "ret"))).alias("m"))
-    profile = profile.where(F.col("days") >= min_days)
     vec = F.transform(F.sequence(F.lit(0), F.lit(len(days) - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))
-    data = profile.select("name", "days", array_to_vector(vec).alias("features")).cache()
-    if data.count() < k:
-        data.unpersist()
-        return empty, [], days
+    data = profile.select("name", "days", array_to_vector(vec).alias("features")).checkpoint()
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6).fit(data)
     centres = [[float(x) for x in c] for c in model.clusterCenters()]
     centre_df = spark.createDataFrame(list(enumerate(centres)), "cluster int, centre array<double>")
@@ -80,22 +62,27 @@ def fit_return_clusters(prices: DataFrame, k: int = 6, min_days: int = 10, seed:
     return out.select("name", "cluster", "days", dist.alias("distance")), centres, days
 
 
-def return_clusters(prices: DataFrame, k: int = 6, min_days: int = 10, seed: int = 7) -> DataFrame:
-    """Cluster names with at least ``min_days`` daily returns by their return profile over all days."""
-    return fit_return_clusters(prices, k, min_days, seed)[0]
+def return_clusters(prices: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
+    """Cluster names by their return profile over all days."""
+    return fit_return_clusters(prices, k, seed)[0]
 
 
 def forecast_features(prices: DataFrame) -> DataFrame:
-    """Per name and hour: the next hour's return (label) and lagged returns and volatility."""
+    """Per name and hour: the next hour's return (label) and lagged returns and volatility.
+
+    The three lags are the returns of this hour and the two before it, and volatility covers six hours;
+    hours without these neighbours are left out.
+    """
     r = hourly_returns(prices)
     w = Window.partitionBy("name").orderBy("hour")
     d = r
     for i in (1, 2, 3):
         d = d.withColumn(f"lag{i}", F.lag("ret", i - 1).over(w))
-    d = d.withColumn("vol", F.stddev_pop("ret").over(w.rowsBetween(-5, 0)))
+    recent = Window.partitionBy("name").orderBy(F.unix_seconds("hour")).rangeBetween(-5 * 3600, 0)
+    d = d.withColumn("vol", F.stddev_pop("ret").over(recent)).withColumn("first_hour", F.lag("hour", 2).over(w))
     d = d.withColumn("label", F.lead("ret", 1).over(w)).withColumn("next_hour", F.lead("hour", 1).over(w))
-    consecutive = (F.unix_seconds("next_hour") - F.unix_seconds("hour")) == 3600
-    return d.where(consecutive & F.col("lag3").isNotNull() & F.col("vol").isNotNull())
+    seconds = lambda late, early: F.unix_seconds(late) - F.unix_seconds(early)
+    return d.where((seconds("next_hour", "hour") == 3600) & (seconds("hour", "first_hour") == 2 * 3600))
 
 
 def return_forecast(prices: DataFrame, train_share: float = 0.8) -> DataFrame:
@@ -135,7 +122,7 @@ def tick_anomalies(prices: DataFrame, threshold: float = 6.0) -> DataFrame:
     q = F.percentile_approx("log_return", [0.25, 0.5, 0.75], 10_000)
     stats = r.groupBy("name").agg(q.alias("q")).select(
         "name", F.col("q")[1].alias("median"), ((F.col("q")[2] - F.col("q")[0]) / F.lit(1.349)).alias("scale"))
-    r = join_per_name(r, stats.cache())
+    r = r.join(stats, "name")
     score = F.when(F.col("scale") > 0, F.abs(F.col("log_return") - F.col("median")) / F.col("scale"))
     return r.select("name", "price", "timestamp", "log_return", score.alias("score"),
                     F.coalesce(score > threshold, F.lit(False)).alias("anomalous"))

@@ -111,7 +111,7 @@ def asof_stock_crypto(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_asset_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns = A.hourly_returns(_prices(spark, tables_dir), A.SUBSCRIBED)
-    return A.pairwise_correlation(returns, 3)
+    return A.pairwise_correlation(returns, list(A.SUBSCRIBED), 3)
 
 
 def distinct_names_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,10 +169,12 @@ WITH c AS (
   FROM price_store WHERE name IN ('bitcoin', 'ethereum', 'monero', 'litecoin', 'dogecoin', 'xrp') GROUP BY 1, 2),
 r AS (
   SELECT c.name, c.h, ln(c.close / p.close) AS ret FROM c JOIN c p ON c.name = p.name AND p.h = c.h - INTERVAL 1 HOUR
-  WHERE c.close > 0 AND p.close > 0)
-SELECT a.name AS asset_a, b.name AS asset_b, count(*) AS n,
-       CASE WHEN count(*) >= 3 AND var_pop(a.ret) > 0 AND var_pop(b.ret) > 0 THEN corr(a.ret, b.ret) END AS corr
-FROM r a JOIN r b ON a.h = b.h AND encode(a.name) < encode(b.name)
+  WHERE c.close > 0 AND p.close > 0),
+names AS (SELECT unnest(['bitcoin', 'ethereum', 'monero', 'litecoin', 'dogecoin', 'xrp']) AS name)
+SELECT x.name AS asset_a, y.name AS asset_b, count(b.ret) AS n,
+       CASE WHEN count(b.ret) >= 3 AND var_pop(a.ret) FILTER (b.ret IS NOT NULL) > 0 AND var_pop(b.ret) > 0 THEN corr(a.ret, b.ret) END AS corr
+FROM names x JOIN names y ON encode(x.name) < encode(y.name)
+LEFT JOIN r a ON a.name = x.name LEFT JOIN r b ON b.name = y.name AND b.h = a.h
 GROUP BY 1, 2
 """
 

@@ -41,3 +41,9 @@ def scratch_root(spark: SparkSession, label: str) -> str:
     two runs never share state by accident.
     """
     return f"{shared_dir(spark)}/tickstream/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage that Spark reaches."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

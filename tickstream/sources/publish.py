@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators.sequence import hour_bucket, positions
+from tickstream.session import exists
 from tickstream.sources.topic import ENVELOPE
 
 
 def _current_ends(spark: SparkSession, topic_dir: str, topic: str) -> DataFrame | None:
-    try:
-        existing = spark.read.schema(ENVELOPE).parquet(topic_dir)
-    except Exception:
+    if not exists(spark, topic_dir):
         return None
+    existing = spark.read.schema(ENVELOPE).parquet(topic_dir)
     return existing.where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("_end"))
 
 
@@ -35,7 +35,7 @@ def envelope(messages: DataFrame, topic: str, partitions: int, ends: DataFrame |
         "received_at")
     d = positions(d, ["partition"], ["timestamp", "received_at", "value"], hour_bucket("timestamp"))
     if ends is not None:
-        d = d.join(F.broadcast(ends), "partition", "left")
+        d = d.join(ends, "partition", "left")
         base = F.coalesce(F.col("_end") + 1, F.lit(0))
     else:
         base = F.lit(0)
@@ -54,8 +54,6 @@ def publish_to_folder(spark: SparkSession, messages: DataFrame, topic_dir: str,
     receipts of this append.
     """
     ends = _current_ends(spark, topic_dir, topic)
-    if ends is not None and ends.count() > 100_000:
-        raise ValueError("too many partitions in the log folder")
     rows = envelope(messages, topic, partitions, ends, encoded).checkpoint(eager=True)
     rows.write.mode("append").parquet(topic_dir)
     return rows

@@ -42,7 +42,9 @@ def sharing(members: DataFrame) -> DataFrame:
     return members.join(shared, "bucket").select("bucket", "id", "least").distinct().checkpoint()
 
 
-def components_in_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def components_in_buckets(
+    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], confirm_groups: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Components, as :func:`components` returns them, of items that share buckets (see :func:`sharing`).
 
     ``confirm`` returns those of the pairs ``a, b`` that are linked, as a stored table. The result is
@@ -50,6 +52,10 @@ def components_in_buckets(members: DataFrame, confirm: Callable[[DataFrame], Dat
     other of its bucket, then with a random one of the bucket's largest component so far. Only pairs
     that this leaves in different components are compared one by one, so a large group of copies costs
     a few comparisons each.
+
+    Where many items lie just below the threshold, those last pairs are too many to be rows. With
+    ``confirm_groups`` they stay implicit: it gets ``main, id, c`` and returns enough links ``a, b`` to join
+    all components ``c`` that are linked within a group ``main``, of pairs that are not both in ``main``.
     """
     links = confirm(members.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct())
     found = components(links)
@@ -71,6 +77,9 @@ def components_in_buckets(members: DataFrame, confirm: Callable[[DataFrame], Dat
     main = placed.where("id = hub").select("bucket", F.col("c").alias("main"))
     placed = placed.select("bucket", "id", "c", "hub").join(main, "bucket").checkpoint()
     apart = placed.where("c != main").select("bucket", F.col("id").alias("x"), F.col("c").alias("cx"))
-    rest = apart.join(placed.where("id != hub"), "bucket").where("cx != c and (c = main or x < id)")
-    more = confirm(rest.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
+    if confirm_groups:
+        more = confirm_groups(placed.join(apart.select("bucket").distinct(), "bucket").select("main", "id", "c").distinct())
+    else:
+        rest = apart.join(placed.where("id != hub"), "bucket").where("cx != c and (c = main or x < id)")
+        more = confirm(rest.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
     return found if more.isEmpty() else components(links.unionByName(more))

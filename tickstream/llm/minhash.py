@@ -21,6 +21,8 @@ from tickstream.llm.graph import components_in_buckets, sharing
 BANDS, ROWS = 32, 5
 """Pairs of similarity 0.8 share none of 32 bands of 5 hashes in 3 of a million cases."""
 BATCH = 16
+BLOCK, SLICE = 512, 2048
+"""Documents of a large group are compared in blocks of about this many, by so many shingles at a time."""
 MISS = 1e-6
 """The Bayesian test drops a pair once its similarity reaches the threshold with less than this probability."""
 
@@ -116,6 +118,47 @@ def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, p
     return _likely(pairs, classes, percent).join(side("b"), "b").join(side("a"), "a").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long").distinct().checkpoint()
 
 
+def _linked(frame: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
+    """Links between the components of one pair of blocks, one for each document and component.
+
+    Set sizes and intersections come from products of document-by-shingle matrices, a slice of the
+    shingles at a time.
+    """
+    apart = np.flatnonzero((frame["c"] != frame["main"]).to_numpy())
+    if not len(apart):
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    sets = [shingles(text, words) for text in frame["text"]]
+    sizes = np.array([len(found) for found in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared, row = times[column] > 1, np.repeat(np.arange(len(sets)), sizes)
+    number = np.cumsum(times > 1) - 1
+    column, row = number[column[shared]], row[shared]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    both = np.zeros((len(apart), len(sets)), dtype="f4")
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, SLICE):
+        part = slice(*np.searchsorted(column, [start, start + SLICE]))
+        holds = np.zeros((len(sets), SLICE), dtype="f4")
+        holds[row[part], column[part] - start] = 1
+        both += holds[apart] @ holds.T
+    own = frame["c"].to_numpy()
+    one, other = np.nonzero((100 * both >= percent * (sizes[apart][:, None] + sizes - both)) & (own[apart][:, None] != own))
+    ids = frame["id"].to_numpy()
+    found = pd.DataFrame({"a": ids[apart[one]], "b": ids[other], "c": own[other]}).drop_duplicates(["a", "c"])
+    return found[["a", "b"]]
+
+
+def _links_in_groups(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between components of the same group (``main, id, c``), whose documents meet in blocks."""
+    blocks = groups.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = groups.join(blocks, "main").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    met = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "main", "c", "id", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")
+    )
+    rows = met.join(texts.withColumnRenamed("doc_id", "id"), "id")
+    return rows.groupBy("main", "i", "j").applyInPandas(lambda frame: _linked(frame, words, percent), "a long, b long").distinct().checkpoint()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every row of ``docs`` (``doc_id, text``).
 
@@ -130,7 +173,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * (4 * ROWS) + 1, F.lit(4 * ROWS)))))
     members = sharing(classes.select("id", band.alias("band", "bucket")).drop("band"))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
-    found = components_in_buckets(members, lambda pairs: _links(pairs, texts, classes, words, percent))
+    found = components_in_buckets(members, lambda pairs: _links(pairs, texts, classes, words, percent), lambda groups: _links_in_groups(groups, texts, words, percent))
 
     ids = signed.where("n_shingles > 0 and doc_id is not null").join(classes.select("set_id", "id"), "set_id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     return _with_components(signed, ids, found)

@@ -172,8 +172,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "signature").agg(F.min("doc_id").alias("id")).checkpoint()
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * (4 * ROWS) + 1, F.lit(4 * ROWS)))))
     members = sharing(classes.select("id", band.alias("band", "bucket")).drop("band"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
-    found = components_in_buckets(members, lambda pairs: _links(pairs, texts, classes, words, percent), lambda groups: _links_in_groups(groups, texts, words, percent))
+    ids = members.select("id").distinct()
+    compared = classes.join(ids, "id", "left_semi").checkpoint()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").checkpoint()
+    found = components_in_buckets(members, lambda pairs: _links(pairs, texts, compared, words, percent), lambda groups: _links_in_groups(groups, texts, words, percent))
 
     ids = signed.where("n_shingles > 0 and doc_id is not null").join(classes.select("set_id", "id"), "set_id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
     return _with_components(signed, ids, found)

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("feed_frames", "market_topic", "price_store")
+TABLES = ("feed_frames", "market_topic", "price_store", "price_files")
 
 
 def duck(tables_dir: str, sql: str) -> list[tuple]:

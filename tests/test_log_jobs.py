@@ -58,6 +58,29 @@ def test_stock_stream_ingest(spark, tables_dir):
     assert got == aapl | L.price_store(tables_dir)
 
 
+def _aapl(tables_dir, wanted=lambda partition, offset: True):
+    return {("AAPL", p, O.cut_ms(t)) for part, off, _, s, p, t in L.trade_prints(tables_dir) if s == "AAPL" and wanted(part, off)}
+
+
+def test_one_stream_for_both_feeds(spark, tables_dir):
+    got = collections.Counter((r.name, r.price, _naive(r.timestamp))
+                              for r in ingest.market_stream_ingest(spark, tables_dir).collect())
+    assert set(got) == L.stored_keys(tables_dir) | _aapl(tables_dir) | L.price_store(tables_dir)
+    assert max(got.values()) == 1
+
+
+def test_replay_starts_at_each_partitions_first_record_since(spark, tables_dir):
+    starts = {}
+    for r in L.records(tables_dir):
+        if r["timestamp"] >= dt.datetime(2024, 3, 5):
+            starts[r["partition"]] = min(r["offset"], starts.get(r["partition"], r["offset"]))
+    wanted = lambda partition, offset: partition in starts and offset >= starts[partition]
+    want = {(k, p, O.cut_ms(r["qt"])) for r, k, _, p, _ in L.ticks(tables_dir) if p is not None and wanted(r["partition"], r["offset"])}
+    got = collections.Counter((r.name, r.price, _naive(r.timestamp)) for r in ingest.replay_from_time(spark, tables_dir).collect())
+    assert set(got) == (want | _aapl(tables_dir, wanted)) - L.price_store(tables_dir)
+    assert max(got.values(), default=1) == 1
+
+
 def test_stock_trade_prints(spark, tables_dir):
     got = sorted((r.partition, r.offset, r.pos, r.symbol, r.price, _naive(r.timestamp))
                  for r in ingest.stock_trade_prints(spark, tables_dir).collect())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickstream.operators import analytics as A
 from tickstream.operators.sequence import max_before, positions, previous_row, running_sum
+from tickstream.operators.store import write_clustered
 from tickstream.plans import prices as P
 
 
@@ -247,3 +248,17 @@ def test_forecast_lags_are_consecutive_hours(spark):
     got = {r.hour.hour: (r.lag1, r.lag2, r.lag3, r.label) for r in forecast_features(df).collect()}
     assert got.keys() == want.keys()
     assert all(math.isclose(x, y, abs_tol=1e-12) for h in want for x, y in zip(got[h], want[h]))
+
+
+def test_clustered_files_split_a_name_with_one_price(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("'flat' AS name", "1.0D AS price", "timestamp_seconds(id) AS timestamp")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_clustered(rows, f"{tmp_path}/prices")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = spark.read.parquet(f"{tmp_path}/prices")
+    sizes = [r["count"] for r in stored.groupBy("_metadata.file_name").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 10_000
+    wrong = A.stored_positions(stored).where("pos != unix_seconds(timestamp) + 1")
+    assert wrong.isEmpty() and A.stored_positions(stored).count() == 20_000

@@ -26,6 +26,11 @@ CASES = {
     "minute_grid_fill": (prices.minute_grid_fill, prices_sql.MINUTE_GRID_FILL_SQL),
     "asof_stock_crypto": (prices.asof_stock_crypto, prices_sql.ASOF_STOCK_CRYPTO_SQL),
     "cross_asset_correlation": (prices.cross_asset_correlation, prices_sql.CROSS_ASSET_CORRELATION_SQL),
+    "fragmented_days": (prices.fragmented_days, prices_sql.FRAGMENTED_DAYS_SQL),
+    "time_weighted_price": (prices.time_weighted_price, prices_sql.TIME_WEIGHTED_PRICE_SQL),
+    "max_drawdown": (prices.max_drawdown, prices_sql.MAX_DRAWDOWN_SQL),
+    "bitcoin_beta": (prices.bitcoin_beta, prices_sql.BITCOIN_BETA_SQL),
+    "price_table_thinning": (prices.price_table_thinning, prices_sql.PRICE_TABLE_THINNING_SQL),
     "heartbeat_log": (feeds.heartbeat_log, feeds_sql.HEARTBEAT_LOG_SQL),
     "duplicate_frames": (feeds.duplicate_frames, feeds_sql.DUPLICATE_FRAMES_SQL),
     "feed_outages": (feeds.feed_outages, feeds_sql.FEED_OUTAGES_SQL),

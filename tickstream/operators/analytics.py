@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstream.operators.sequence import hour_bucket, positions, previous_row, trailing_window
+from tickstream.operators.sequence import hour_bucket, max_before, positions, previous_row, trailing_window
 
 SERIES = ["timestamp", "price"]
 SUBSCRIBED = ["bitcoin", "ethereum", "monero", "litecoin", "dogecoin", "xrp"]
@@ -199,17 +199,18 @@ def ewma(prices: DataFrame, alpha: float = 0.1, chunk: int = 200_000) -> DataFra
     return dealt.select("name", "_chunk", "start", "price", "timestamp").mapInPandas(smooth, "name string, price double, timestamp timestamp, ewma double")
 
 
-def clustered_positions(prices: DataFrame) -> DataFrame:
-    """Position of each row within its name ordered by price, then timestamp.
+def stored_positions(stored: DataFrame) -> DataFrame:
+    """Position of each row within its name, read off files that keep the clustering order.
 
-    The bucket is a fine logarithmic price band (monotone in price), so a name's
-    rows are split into many bounded groups.
+    ``stored`` reads Parquet files written by :func:`tickstream.operators.store.write_clustered`. A row's
+    place in its file gives its position among the file's rows of the name; rows of the same name in
+    earlier files are counted from one summary row per file and name, so the table is not shuffled again.
     """
-    p = F.col("price")
-    band = (F.when(p > 0, F.floor(F.log2(p) * 64) + F.lit(1 << 20))
-            .when(p == 0, F.lit(0))
-            .otherwise(-F.floor(F.log2(-p) * 64) - F.lit(1 << 20)))
-    return positions(prices, ["name"], ["price", "timestamp"], band)
+    rows = stored.select("name", "price", "timestamp", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    parts = rows.groupBy("file", "name").agg(F.min("row").alias("start"), F.count("*").alias("n"), F.min(F.struct("price", "timestamp", "file")).alias("least"))
+    earlier = Window.partitionBy("name").orderBy("least").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.select("file", "name", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("start") + 1).alias("shift"))
+    return rows.join(shifts, ["file", "name"]).select("name", "price", "timestamp", (F.col("row") + F.col("shift")).alias("pos"))
 
 
 def history(prices: DataFrame, name: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -341,3 +342,48 @@ def name_variants(prices: DataFrame) -> DataFrame:
     names = prices.groupBy("name").agg(F.count(F.lit(1)).alias("rows")).withColumn("folded", fold("name"))
     shared = names.groupBy("folded").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     return names.join(shared, "folded", "left_semi").select("folded", "name", "rows")
+
+
+def time_weighted_price(prices: DataFrame, end: dt.datetime) -> DataFrame:
+    """Average price per name, each price weighted by the time until the next one or until ``end``.
+
+    ``prices`` holds the rows of the time range only. Of several prices at one instant the highest counts.
+    """
+    d = previous_row(prices, ["name"], SERIES, hour_bucket(), SERIES)
+    seconds = lambda since, until: (F.unix_micros(until) - F.unix_micros(since)) / 1_000_000
+    stop = F.lit(end).cast("timestamp")
+    g = d.groupBy("name").agg(
+        F.count("*").alias("ticks"), F.min("timestamp").alias("first"), F.max(F.struct(*SERIES)).alias("last"),
+        F.sum(F.col("prev_price") * seconds(F.col("prev_timestamp"), F.col("timestamp"))).alias("held"))
+    g = g.withColumn("seconds", seconds(F.col("first"), stop))
+    total = F.coalesce("held", F.lit(0.0)) + F.col("last.price") * seconds(F.col("last.timestamp"), stop)
+    return g.select("name", "ticks", "seconds", (total / F.col("seconds")).alias("twap"))
+
+
+def max_drawdown(prices: DataFrame) -> DataFrame:
+    """Each name's deepest fall from an earlier peak, with both prices and times.
+
+    Prices that are not finite and above 0 are left out. The first of equal falls counts, and a peak has
+    the time at which it was first reached. A name that never fell has its first row as peak and trough.
+    """
+    p = prices.where((F.col("price") > 0) & (F.col("price") < float("inf")))
+    p = p.withColumn("own", F.struct("price", (-F.unix_micros("timestamp")).alias("before")))
+    d = max_before(p, ["name"], SERIES, hour_bucket(), "own", "prior").withColumn("peak", F.greatest("own", "prior"))
+    deepest = F.min(F.struct((F.col("price") / F.col("peak.price") - 1).alias("change"), "timestamp", "price", "peak")).alias("d")
+    return d.groupBy("name").agg(deepest).select(
+        "name", F.abs("d.change").alias("drawdown"), F.col("d.peak.price").alias("peak_price"), F.timestamp_micros(-F.col("d.peak.before")).alias("peak_time"),
+        F.col("d.price").alias("trough_price"), F.col("d.timestamp").alias("trough_time"))
+
+
+def market_beta(prices: DataFrame, market: str = "bitcoin") -> DataFrame:
+    """Slope and fit of each name's hourly returns on those of ``market``, over the hours that both have.
+
+    Fewer than three shared hours, or returns that do not vary, give nulls.
+    """
+    returns = hourly_returns(prices).where(F.abs("ret") < float("inf"))
+    base = returns.where(F.col("name") == market).select("hour", F.col("ret").alias("base"))
+    g = returns.where(F.col("name") != market).join(base, "hour").groupBy("name").agg(
+        F.count("*").alias("n"), F.regr_slope("ret", "base").alias("slope"), F.corr("ret", "base").alias("corr"),
+        (F.min("base") < F.max("base")).alias("base_varies"), (F.min("ret") < F.max("ret")).alias("varies"))
+    known = (F.col("n") >= 3) & F.col("base_varies")
+    return g.select("name", "n", F.when(known, F.col("slope")).alias("beta"), F.when(known & F.col("varies"), F.col("corr") * F.col("corr")).alias("r2"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tickstream.operators.sequence import max_before
 from tickstream.plans.common import table_from_store, work_folder, write_beside
 from tickstream.session import prepare
 from tickstream.sources import read_price_store, read_topic, table_path, topic_stream
-from tickstream.streaming.ingest import start_price_ingest, start_stock_ingest
+from tickstream.streaming.ingest import market_keys, start_market_ingest, start_price_ingest, start_stock_ingest
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +40,30 @@ def stock_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
+def market_stream_ingest(spark: SparkSession, tables_dir: str, starting_offsets: str = "earliest",
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the log once for both feeds, crypto quotes and AAPL trades, into the price table; return the table."""
+    root = work_folder(spark, "market-stream-ingest")
+    table = table_from_store(spark, tables_dir, root)
+    source = topic_stream(spark, table_path(tables_dir, "market_topic"), starting_offsets=starting_offsets,
+                          max_files_per_trigger=max_files_per_trigger, checkpoint=f"{root}/checkpoint")
+    start_market_ingest(source, table, f"{root}/checkpoint", available_now=True).awaitTermination()
+    return table.read()
+
+
+def replay_from_time(spark: SparkSession, tables_dir: str,
+                     since: dt.datetime = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Read the log again from each partition's first record created at ``since`` or later; return the rows added.
+
+    Only the start offsets are broadcast, one row for each partition of the topic.
+    """
+    table = table_from_store(spark, tables_dir, work_folder(spark, "replay"))
+    records = quotes.read_records(read_topic(spark, tables_dir))
+    starts = records.where(F.col("timestamp") >= F.lit(since)).groupBy("partition").agg(F.min("offset").alias("start"))
+    replayed = records.join(F.broadcast(starts), "partition").where(F.col("offset") >= F.col("start")).drop("start")
+    return table.insert_if_absent(market_keys(replayed), return_added=True)
+
+
 def price_batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the whole log as one batch into the existing table; return the rows it added."""
     root = work_folder(spark, "price-batch-backfill")
@@ -93,13 +119,18 @@ def key_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_ticks(spark: SparkSession, tables_dir: str, hours: int = 1) -> DataFrame:
-    """Conformed ticks stamped more than ``hours`` before a quote already seen in their partition."""
-    d = _decoded(spark, tables_dir)
-    accepted = quotes.where_computed(d.select("partition", "offset", "quote_time", "assets"),
-                                     F.col("assets").isNotNull())
-    accepted = max_before(accepted, ["partition"], ["offset"], offset_bucket(), "quote_time", "prior")
+    """Conformed ticks stamped more than ``hours`` before a quote already seen in their partition.
+
+    Lateness is judged on times and offsets alone; only the late records' prices are moved and decoded.
+    """
+    records = quotes.read_records(read_topic(spark, tables_dir))
+    times = quotes.where_computed(_decoded(spark, tables_dir).select("partition", "offset", "quote_time", F.col("assets").isNotNull().alias("accepted")),
+                                  F.col("accepted")).drop("accepted").checkpoint()
+    times = max_before(times, ["partition"], ["offset"], offset_bucket(), "quote_time", "prior")
     gap = F.unix_micros("prior") - F.unix_micros("quote_time")
-    late = accepted.where(gap > F.lit(hours * 3_600_000_000)).withColumn("lateness_ms", F.floor(gap / F.lit(1000)).cast("long"))
+    late = times.where(gap > F.lit(hours * 3_600_000_000)).select(
+        "partition", "offset", F.floor(gap / F.lit(1000)).cast("long").alias("lateness_ms"))
+    late = quotes.decode_records(records.join(late, ["partition", "offset"]))
     t = quotes.conform_ticks(quotes.quote_ticks(late, keep=("partition", "offset", "lateness_ms")))
     t = t.select("partition", "offset", "name", F.col("quote_time").alias("timestamp"), "lateness_ms", "price")
     return quotes.where_computed(t, F.col("price").isNotNull()).drop("price")
@@ -107,20 +138,20 @@ def late_ticks(spark: SparkSession, tables_dir: str, hours: int = 1) -> DataFram
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day of create time: records, accepted quotes, ticks, rejects, keys and new keys."""
-    d = _decoded(spark, tables_dir).withColumn("day", F.to_date("timestamp"))
-    per_record = d.groupBy("day").agg(F.count(F.lit(1)).alias("records"),
-                                      F.sum(quotes.is_quote(d).cast("long")).alias("accepted"))
-    t = quotes.conform_ticks(quotes.quote_ticks(d, keep=("day",)))
-    per_tick = t.groupBy("day").agg(F.count(F.lit(1)).alias("ticks"),
-                                    F.sum(F.col("price").isNull().cast("long")).alias("rejected"))
-    keys = quotes.where_computed(t.select("day", "name", "price", "timestamp"), F.col("price").isNotNull()).distinct()
-    store = read_price_store(spark, tables_dir).select("name", "price", "timestamp").withColumn("_in", F.lit(True))
-    keys = keys.join(store, ["name", "price", "timestamp"], "left")
-    per_key = keys.groupBy("day").agg(F.count(F.lit(1)).alias("keys"),
-                                      F.sum(F.col("_in").isNull().cast("long")).alias("new_keys"))
-    out = per_record.join(per_tick, "day", "left").join(per_key, "day", "left")
-    return out.select("day", "records", "accepted", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
-                                                      for c in ("ticks", "rejected", "keys", "new_keys")])
+    prepare(spark)
+    d = _decoded(spark, tables_dir).select(F.to_date("timestamp").alias("day"), "quote_time", F.col("assets").isNotNull().alias("accepted"),
+                                           F.posexplode_outer("assets").alias("pos", "name", "value"))
+    ticks = quotes.conform_ticks(d).select("day", F.coalesce(F.col("pos") == 0, F.lit(True)).alias("first"), "accepted",
+                                           "name", "price", "timestamp").checkpoint()
+    tick, good = F.col("name").isNotNull(), F.col("price").isNotNull()
+    counts = ticks.groupBy("day").agg(
+        F.count_if("first").alias("records"), F.count_if(F.col("first") & F.col("accepted")).alias("accepted"),
+        F.count_if(tick).alias("ticks"), F.count_if(tick & ~good).alias("rejected"))
+    store = read_price_store(spark, tables_dir).select("name", "price", "timestamp").distinct().withColumn("stored", F.lit(True))
+    keys = ticks.where(tick & good).select("day", "name", "price", "timestamp").distinct().join(store, ["name", "price", "timestamp"], "left")
+    keys = keys.groupBy("day").agg(F.count("*").alias("keys"), F.count_if(F.col("stored").isNull()).alias("new_keys"))
+    return counts.join(keys, "day", "left").fillna(0, ["keys", "new_keys"]).select(
+        "day", "records", "accepted", "ticks", "rejected", "keys", "new_keys")
 
 
 def _trade_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,10 +168,10 @@ def _first_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The first copy per value is found with a partial aggregation and joined back on
     ``(value, partition, offset)``, so a value repeated very often is not gathered
-    into one task.
+    into one task. Messages that begin as an object are crypto quotes and are left out first.
     """
-    records = quotes.read_records(read_topic(spark, tables_dir))
-    firsts = records.where(F.col("value").isNotNull()).groupBy("value").agg(
+    records = quotes.read_records(read_topic(spark, tables_dir)).where(~F.col("value").cast("string").rlike(r"^\s*\{"))
+    firsts = records.groupBy("value").agg(
         F.min(F.struct("partition", "offset")).alias("_first"))
     firsts = firsts.select("value", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"))
     kept = records.join(firsts, ["value", "partition", "offset"], "left_semi")

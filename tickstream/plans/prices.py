@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream.operators import analytics as A
+from tickstream.operators import store
+from tickstream.operators.store import write_clustered
 from tickstream.plans.common import table_from_store, work_folder
 from tickstream.session import prepare
-from tickstream.sources import read_price_store
+from tickstream.sources import read_price_store, table_path
 
 UTC = dt.timezone.utc
 
@@ -89,10 +92,10 @@ def ewma_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_clustered_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row's position in clustering order; the rows are also stored in that layout."""
-    root = work_folder(spark, "clustered-order")
-    table_from_store(spark, tables_dir, root)
-    return A.clustered_positions(_prices(spark, tables_dir))
+    """The rows stored in clustering order, each with its position among its name's rows."""
+    path = f"{work_folder(spark, 'clustered-order')}/prices"
+    write_clustered(_prices(spark, tables_dir), path)
+    return A.stored_positions(spark.read.parquet(path))
 
 
 def minute_close_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,3 +131,33 @@ def price_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = table_from_store(spark, tables_dir, root)
     table.compact()
     return table.read_with_day()
+
+
+def price_table_thinning(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Full detail for the last ``days`` days, one closing tick for each name and hour before; return the table."""
+    table = table_from_store(spark, tables_dir, work_folder(spark, "thinning"))
+    newest = table.read().agg(F.to_date(F.max("timestamp")).alias("day")).first()["day"]
+    if newest:
+        table.thin(newest - dt.timedelta(days=days))
+    return table.read()
+
+
+def fragmented_days(spark: SparkSession, tables_dir: str, most_files: int = 10) -> DataFrame:
+    """Days of the price table that lie in more than ``most_files`` files, to aim compaction at them."""
+    return store.fragmented_days(spark.read.parquet(table_path(tables_dir, "price_files")), most_files)
+
+
+def time_weighted_price(spark: SparkSession, tables_dir: str,
+                        start: dt.datetime = dt.datetime(2024, 2, 5, tzinfo=UTC),
+                        end: dt.datetime = dt.datetime(2024, 2, 12, tzinfo=UTC)) -> DataFrame:
+    """Average price of each name from ``start`` up to ``end``, weighted by how long each price held."""
+    table = table_from_store(spark, tables_dir, work_folder(spark, "time-weighted"))
+    return A.time_weighted_price(table.read(start, end), end)
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.max_drawdown(_prices(spark, tables_dir))
+
+
+def bitcoin_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.market_beta(_prices(spark, tables_dir), "bitcoin")

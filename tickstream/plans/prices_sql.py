@@ -181,3 +181,56 @@ GROUP BY 1, 2
 PRICE_TABLE_COMPACTION_SQL = """
 SELECT name, price, "timestamp", CAST(timezone('UTC', "timestamp") AS DATE) AS day FROM price_store
 """
+
+FRAGMENTED_DAYS_SQL = """
+SELECT CAST(regexp_extract(path, '^day=([0-9-]{10})/', 1) AS DATE) AS day, count(*) AS files, sum(bytes) AS bytes
+FROM (SELECT DISTINCT path, bytes FROM price_files)
+WHERE regexp_full_match(path, 'day=[0-9]{4}-[0-9]{2}-[0-9]{2}/[^_./][^/]*')
+GROUP BY 1 HAVING count(*) > 10
+"""
+
+TIME_WEIGHTED_PRICE_SQL = """
+WITH r AS (
+  SELECT name, price, epoch_us("timestamp") AS t,
+         lead(epoch_us("timestamp"), 1, epoch_us(TIMESTAMPTZ '2024-02-12 00:00:00+00')) OVER (PARTITION BY name ORDER BY "timestamp", price) AS until
+  FROM (SELECT DISTINCT * FROM price_store)
+  WHERE "timestamp" >= TIMESTAMPTZ '2024-02-05 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2024-02-12 00:00:00+00')
+SELECT name, count(*) AS ticks, sum(until - t) / 1e6 AS seconds, sum(price * (until - t)) / sum(until - t) AS twap
+FROM r GROUP BY name
+"""
+
+MAX_DRAWDOWN_SQL = """
+WITH p AS (
+  SELECT name, price, "timestamp", max(price) OVER (PARTITION BY name ORDER BY "timestamp", price) AS peak
+  FROM (SELECT DISTINCT * FROM price_store) WHERE price > 0 AND isfinite(price)),
+worst AS (
+  SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY name ORDER BY price / peak, "timestamp", price) = 1)
+SELECT w.name, 1 - w.price / w.peak AS drawdown, w.peak AS peak_price, min(p."timestamp") AS peak_time,
+       w.price AS trough_price, w."timestamp" AS trough_time
+FROM worst w JOIN p ON p.name = w.name AND p.price = w.peak AND p."timestamp" <= w."timestamp"
+GROUP BY w.name, w.price, w.peak, w."timestamp"
+"""
+
+BITCOIN_BETA_SQL = """
+WITH c AS (
+  SELECT name, date_trunc('hour', timezone('UTC', "timestamp")) AS h, last(price ORDER BY "timestamp", price) AS close
+  FROM price_store GROUP BY 1, 2),
+r AS (
+  SELECT c.name, c.h, ln(c.close / p.close) AS ret FROM c JOIN c p ON c.name = p.name AND p.h = c.h - INTERVAL 1 HOUR
+  WHERE c.close > 0 AND p.close > 0 AND isfinite(c.close) AND isfinite(p.close))
+SELECT a.name, count(*) AS n,
+       CASE WHEN count(*) >= 3 AND min(b.ret) < max(b.ret) THEN regr_slope(a.ret, b.ret) END AS beta,
+       CASE WHEN count(*) >= 3 AND min(b.ret) < max(b.ret) AND min(a.ret) < max(a.ret) THEN pow(corr(a.ret, b.ret), 2) END AS r2
+FROM r a JOIN r b ON a.h = b.h AND b.name = 'bitcoin' WHERE a.name != 'bitcoin' GROUP BY a.name
+"""
+
+PRICE_TABLE_THINNING_SQL = """
+WITH p AS (
+  SELECT DISTINCT name, price, "timestamp", timezone('UTC', "timestamp") AS t,
+         date_trunc('day', timezone('UTC', (SELECT max("timestamp") FROM price_store))) - INTERVAL 30 DAY AS cutoff FROM price_store)
+SELECT name, price, "timestamp" FROM p WHERE t >= cutoff
+UNION ALL
+SELECT name, price, "timestamp" FROM (
+  SELECT * FROM p WHERE t < cutoff
+  QUALIFY row_number() OVER (PARTITION BY name, date_trunc('hour', t) ORDER BY t DESC, price DESC) = 1)
+"""

@@ -7,11 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.session import scratch_root
 
 HUB_ROUNDS = 3
 """How often items are compared with a random one of their bucket before all remaining pairs are."""
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read back.
+
+    This cuts the lineage as a checkpoint does, and joins also learn the size: with a small table on one
+    side, the other is not shuffled.
+    """
+    path = scratch_root(rows.sparkSession, "links")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` of every item that ``links`` (``a, b`` longs) joins to a smaller one.
 
@@ -21,7 +33,7 @@ def components(links: DataFrame) -> DataFrame:
     longest path. Both steps aggregate a neighbourhood to its minimum before they join it, so an item
     with very many links does not gather them in one task. Links with a null end are ignored.
     """
-    stars = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    stars = stored(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     before = None
     while True:
         state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 31))).first()
@@ -33,13 +45,13 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
-        stars = small.select("e.*").where("u != v").distinct().checkpoint()
+        stars = stored(small.select("e.*").where("u != v").distinct())
 
 
 def sharing(members: DataFrame) -> DataFrame:
     """Those of the items (``bucket, id``) that share their bucket with another, as a stored table."""
     shared = members.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    return members.join(shared, "bucket").select("bucket", "id", "least").distinct().checkpoint()
+    return stored(members.join(shared, "bucket").select("bucket", "id", "least").distinct())
 
 
 def components_in_buckets(
@@ -63,7 +75,7 @@ def components_in_buckets(
         placed = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("c"))
         parts = placed.groupBy("bucket", "c").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "bucket", F.lit(last)), "id")).alias("drawn"))
         main = parts.groupBy("bucket").agg(F.max(F.struct("n", "c", F.col("drawn.id").alias("hub"))).alias("main"), F.count("*").alias("parts"))
-        placed = placed.join(main.where("parts > 1").select("bucket", F.col("main.c").alias("main"), F.col("main.hub").alias("hub")), "bucket").checkpoint()
+        placed = stored(placed.join(main.where("parts > 1").select("bucket", F.col("main.c").alias("main"), F.col("main.hub").alias("hub")), "bucket"))
         apart = placed.where("c != main")
         if apart.isEmpty():
             return found
@@ -75,7 +87,7 @@ def components_in_buckets(
 
     placed = placed.select("bucket", "id", "main", "hub").join(found, "id", "left").withColumn("c", F.coalesce("component", "id"))
     main = placed.where("id = hub").select("bucket", F.col("c").alias("main"))
-    placed = placed.select("bucket", "id", "c", "hub").join(main, "bucket").checkpoint()
+    placed = stored(placed.select("bucket", "id", "c", "hub").join(main, "bucket"))
     apart = placed.where("c != main").select("bucket", F.col("id").alias("x"), F.col("c").alias("cx"))
     if confirm_groups:
         more = confirm_groups(placed.join(apart.select("bucket").distinct(), "bucket").select("main", "id", "c").distinct())

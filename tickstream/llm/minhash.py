@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.graph import components_in_buckets, sharing
+from tickstream.llm.graph import components_in_buckets, sharing, stored
 
 BANDS, ROWS = 32, 5
 """Pairs of similarity 0.8 share none of 32 bands of 5 hashes in 3 of a million cases."""
@@ -51,6 +51,15 @@ def signature(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return np.min(parts, axis=0)
 
 
+def buckets(signed: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of a signature."""
+    keys = np.arange(1, BANDS + 1, dtype="u8")
+    for part in signed.astype("u8").reshape(BANDS, ROWS).T:
+        keys = (keys ^ part) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys.view("i8")
+
+
 def least_matches(share: float, hashes: int = BANDS * ROWS, batch: int = BATCH, miss: float = MISS) -> np.ndarray:
     """After each batch, the fewest equal hashes at which similarity ``share`` is still possible.
 
@@ -65,6 +74,11 @@ def least_matches(share: float, hashes: int = BANDS * ROWS, batch: int = BATCH,
 
 
 def _signed(docs: DataFrame, words: int) -> DataFrame:
+    """Each row's set size and digest, its bands' keys, and a sketch: the last byte of each hash.
+
+    Bytes agree whenever hashes do, and for one in 256 others, so a sketch rules out no pair that the
+    signature would keep.
+    """
     seeds = np.random.default_rng(17).integers(0, 1 << 32, (2, BANDS * ROWS), dtype="u4")
     seeds[0] |= 1
 
@@ -73,10 +87,11 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
             rows = []
             for text in frame["text"]:
                 found = shingles(text, words)
-                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), signature(found, seeds).tobytes() if len(found) else None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_id", "signature"]).assign(doc_id=frame["doc_id"].values)
+                signed = signature(found, seeds) if len(found) else None
+                rows.append((len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), *((None, None) if signed is None else (signed.astype("u1").tobytes(), buckets(signed)))))
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_id", "sketch", "buckets"]).assign(doc_id=frame["doc_id"].values)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n_shingles long, set_id binary, signature binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n_shingles long, set_id binary, sketch binary, buckets array<long>")
 
 
 def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
@@ -86,7 +101,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                one, other = (np.frombuffer(b"".join(frame[c]), dtype="<u4").reshape(len(frame), -1) for c in ("sa", "sb"))
+                one, other = (np.frombuffer(b"".join(frame[c]), dtype="u1").reshape(len(frame), -1) for c in ("sa", "sb"))
                 rows, matches = np.arange(len(frame)), np.zeros(len(frame), dtype=int)
                 for i, fewest in enumerate(least):
                     part = slice(i * BATCH, (i + 1) * BATCH)
@@ -95,7 +110,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
                 frame = frame.iloc[rows]
             yield frame[["a", "b"]]
 
-    side = lambda x: classes.select(F.col("id").alias(x), F.col("signature").alias("s" + x))
+    side = lambda x: classes.select(F.col("id").alias(x), F.col("sketch").alias("s" + x))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInPandas(run, "a long, b long")
 
 
@@ -115,7 +130,8 @@ def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, p
             yield frame.loc[linked, ["a", "b"]]
 
     side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias("t" + x))
-    return _likely(pairs, classes, percent).join(side("b"), "b").join(side("a"), "a").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long").distinct().checkpoint()
+    likely = stored(_likely(pairs, classes, percent))
+    return stored(likely.join(side("b"), "b").join(side("a"), "a").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long").distinct())
 
 
 def _linked(frame: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
@@ -156,7 +172,7 @@ def _links_in_groups(groups: DataFrame, texts: DataFrame, words: int, percent: i
         "main", "c", "id", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")
     )
     rows = met.join(texts.withColumnRenamed("doc_id", "id"), "id")
-    return rows.groupBy("main", "i", "j").applyInPandas(lambda frame: _linked(frame, words, percent), "a long, b long").distinct().checkpoint()
+    return stored(rows.groupBy("main", "i", "j").applyInPandas(lambda frame: _linked(frame, words, percent), "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -168,13 +184,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nothing. Rows that share an id are one document: they stay or go together, and links of any of
     their texts count. A row without an id has no component and is kept. Other columns are not read.
     """
-    signed = _signed(docs, words).checkpoint()
-    classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id", "signature").agg(F.min("doc_id").alias("id")).checkpoint()
-    band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * (4 * ROWS) + 1, F.lit(4 * ROWS)))))
-    members = sharing(classes.select("id", band.alias("band", "bucket")).drop("band"))
-    ids = members.select("id").distinct()
-    compared = classes.join(ids, "id", "left_semi").checkpoint()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").checkpoint()
+    signed = stored(_signed(docs, words))
+    classes = stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("id")))
+    first = signed.select("set_id", F.col("doc_id").alias("id"), "sketch", "buckets").join(classes, ["set_id", "id"], "left_semi")
+    members = sharing(first.select("id", F.explode("buckets").alias("bucket")))
+    ids = stored(members.select("id").distinct())
+    compared = stored(first.select("id", "sketch").join(ids, "id", "left_semi").dropDuplicates(["id", "sketch"]))
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi"))
     found = components_in_buckets(members, lambda pairs: _links(pairs, texts, compared, words, percent), lambda groups: _links_in_groups(groups, texts, words, percent))
 
     ids = signed.where("n_shingles > 0 and doc_id is not null").join(classes.select("set_id", "id"), "set_id").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))

@@ -1,7 +1,8 @@
-"""Boilerplate lines: those that a large part of one site's pages repeat.
+"""Boilerplate lines: those that different pages of one site repeat.
 
 Menus, legal notices and calls to subscribe are rare on the web as a whole but common on their own
-site, so each line is judged by the share of its site's pages that hold it.
+site, so each line is judged by the pages of its site. Lines of an article that the site shows at many
+addresses recur as well; they are told apart by what else the pages have in common.
 """
 
 from __future__ import annotations
@@ -9,42 +10,71 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEAST_SHARE = 0.05
+from tickstream.llm.graph import stored
+
 LEAST_PAGES = 5
+SHORT = 20
+"""Lines of fewer characters also recur by chance, the more the larger a site is."""
+LEAST_SHARE = 0.005
 COPY_SHARE = 0.5
+END = 24
+"""A line that was edited in places still has its first or last characters, so many of them, in common with the original."""
 
 
 def _digest(line: Column) -> Column:
-    return F.unhex(F.md5(F.trim(line)))
+    return F.xxhash64(F.trim(line))
+
+
+def _described(text: Column) -> Column:
+    """The distinct lines of a text that are not blank: digests of the line and of both its ends, and its size."""
+    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
+    ends = lambda line: F.array(F.xxhash64(F.left(line, F.lit(END))), F.xxhash64(F.right(line, F.lit(END))))
+    return F.array_distinct(F.transform(lines, lambda line: F.struct(_digest(line).alias("line"), ends(line).alias("ends"), F.length(line).alias("size"))))
+
+
+def _copied(pages: DataFrame, copy_share: float) -> DataFrame:
+    """``site, page`` of the pages that have ``copy_share`` of their characters in lines that begin or end as on another page."""
+    ends = pages.select("site", F.explode(F.array_distinct(F.flatten("lines.ends"))).alias("end"))
+    again = stored(ends.groupBy("site", "end").agg(F.count("*").alias("n")).where("n > 1").select("site", "end"))
+    size = F.aggregate("lines.size", F.lit(0).cast("long"), lambda a, b: a + b)
+    each = pages.select("site", "page", size.alias("total"), F.explode("lines").alias("of"))
+    shared = each.select("site", "page", "total", "of.line", "of.size", F.explode("of.ends").alias("end")).join(again, ["site", "end"], "left_semi")
+    shared = shared.select("site", "page", "total", "line", "size").distinct().groupBy("site", "page", "total").agg(F.sum("size").alias("shared"))
+    return shared.where(F.col("shared") >= copy_share * F.col("total")).select("site", "page")
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: Column | str = "source", least_share: float = LEAST_SHARE, least_pages: int = LEAST_PAGES, copy_share: float = COPY_SHARE
+    docs: DataFrame, site: Column | str = "source", least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE, copy_share: float = COPY_SHARE
 ) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``; every row and every other column stays.
 
-    A line is boilerplate if at least ``least_pages`` pages of the site hold it and they are at least
-    ``least_share`` of the site's pages. Lines are compared without spaces at their ends, and a page
-    counts once however often it repeats a line. Blank lines are never boilerplate. A page that would
-    lose ``copy_share`` of its characters or more is a copy of other pages rather than a page with
-    boilerplate on it; it stays whole, for a search for duplicate documents to judge. Rows without a
-    text or a site stay as they are; repeated rows count as pages of their own.
+    A line is boilerplate if at least ``least_pages`` different pages of the site hold it; a line of
+    fewer than ``SHORT`` characters must also be on ``least_share`` of the site's pages. Lines are
+    compared without spaces at their ends, a page counts once however often it repeats a line, and
+    equal texts are one page. Blank lines are never boilerplate.
 
-    The lines that a site drops are at most its mean number of lines a page divided by ``least_share``.
+    Copied pages do not count: those with ``copy_share`` of their characters or more in lines that
+    other pages have too, be it with changes. So the text of an article with many copies stays, for a
+    search for duplicate documents to judge. A page that would lose ``copy_share`` of its characters or
+    more stays whole. Rows without a text or a site stay as they are.
     """
     site = F.col(site) if isinstance(site, str) else site
-    pages = docs.select(site.cast("string").alias("site"), F.col("text")).where("site is not null and text is not null")
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""), _digest))
-    common = (
-        pages.select("site", F.explode(lines).alias("line"))
-        .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-        .join(totals, "site").where(F.col("n") >= least_share * F.col("pages"))
-        .groupBy("site").agg(F.collect_set("line").alias("dropped"))
-    )
-    packed = docs.select(F.struct("*").alias("row"), site.cast("string").alias("site")).join(common, "site", "left")
+    page = F.unhex(F.md5("text"))
+    texts = docs.select(site.cast("string").alias("site"), page.alias("page"), _described(F.col("text")).alias("lines"))
+    pages = stored(texts.where("site is not null and page is not null").dropDuplicates(["site", "page"]))
+    each = pages.select("site", "page", F.explode("lines").alias("of")).select("site", "page", "of.line", "of.size")
+    recurring = stored(each.groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages).select("site", "line"))
+    held = stored(each.join(recurring, ["site", "line"], "left_semi"))
+
+    copied = stored(_copied(pages.join(held.select("site", "page").distinct(), ["site", "page"], "left_semi"), copy_share))
+    counts = held.join(copied, ["site", "page"], "left_anti").groupBy("site", "line", "size").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    enough = (F.col("size") >= SHORT) | (F.col("n") >= least_share * F.col("pages"))
+    boilerplate = stored(counts.join(pages.groupBy("site").agg(F.count("*").alias("pages")), "site").where(enough).select("site", "line"))
+
+    dropped = stored(held.join(boilerplate, ["site", "line"], "left_semi").groupBy("site", "page").agg(F.collect_set("line").alias("dropped")))
+    packed = docs.select(F.struct("*").alias("row"), site.cast("string").alias("site"), page.alias("page")).join(dropped, ["site", "page"], "left")
     text = F.col("row.text")
-    rest = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("dropped", _digest(line)))
-    cleaned = packed.select("row", F.when(F.col("dropped").isNotNull(), F.array_join(rest, "\n")).alias("rest"))
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("dropped", _digest(line))), "\n")
+    cleaned = packed.select("row", F.when(F.col("dropped").isNotNull(), rest).alias("rest"))
     whole = F.col("rest").isNull() | (F.length("rest") <= (1 - copy_share) * F.length(text))
     return cleaned.select(F.col("row").withField("text", F.when(whole, text).otherwise(F.col("rest"))).alias("row")).select("row.*")

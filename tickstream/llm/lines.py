@@ -55,8 +55,9 @@ def drop_boilerplate(
 
     Copied pages do not count: those with ``copy_share`` of their characters or more in lines that
     other pages have too, be it with changes. So the text of an article with many copies stays, for a
-    search for duplicate documents to judge. A page that would lose ``copy_share`` of its characters or
-    more stays whole. Rows without a text or a site stay as they are.
+    search for duplicate documents to judge. What the other pages show to be boilerplate is dropped
+    from every page, copied and short ones included, and may be all of a text. Rows without a text or
+    a site stay as they are.
     """
     site = F.col(site) if isinstance(site, str) else site
     page = F.unhex(F.md5("text"))
@@ -75,6 +76,4 @@ def drop_boilerplate(
     packed = docs.select(F.struct("*").alias("row"), site.cast("string").alias("site"), page.alias("page")).join(dropped, ["site", "page"], "left")
     text = F.col("row.text")
     rest = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("dropped", _digest(line))), "\n")
-    cleaned = packed.select("row", F.when(F.col("dropped").isNotNull(), rest).alias("rest"))
-    whole = F.col("rest").isNull() | (F.length("rest") <= (1 - copy_share) * F.length(text))
-    return cleaned.select(F.col("row").withField("text", F.when(whole, text).otherwise(F.col("rest"))).alias("row")).select("row.*")
+    return packed.select(F.col("row").withField("text", F.when(F.col("dropped").isNull(), text).otherwise(rest)).alias("row")).select("row.*")

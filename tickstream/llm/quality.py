@@ -26,8 +26,7 @@ LEAST_TAIL = 0.5
 def features(text: str | None) -> np.ndarray:
     """Square roots of the shares of hashed byte trigrams; all zero for an empty text.
 
-    The last bucket holds the share of passages of 16 bytes that the text has had before, judged on
-    every eighth passage or so, as its own hash decides.
+    The last bucket holds the share of passages of 16 bytes that the text has had before.
     """
     raw = np.frombuffer((text or "").encode(), dtype="u1")
     if not len(raw):
@@ -35,9 +34,8 @@ def features(text: str | None) -> np.ndarray:
     data = np.concatenate([raw, np.array([10, 10], dtype="u1")]).astype("u4")
     codes = (data[:-2] << np.uint32(16) | data[1:-1] << np.uint32(8) | data[2:]) * np.uint32(2654435761)
     found = np.sqrt(np.bincount(codes >> np.uint32(19), minlength=BUCKETS) / len(codes)).astype("f4")
-    passages = rolling_hash(raw)
-    passages = passages[passages >> np.uint32(29) == 0]
-    found[-1] = 1 - len(np.unique(passages)) / len(passages) if len(passages) else 0
+    passages = np.sort(rolling_hash(raw))
+    found[-1] = np.count_nonzero(passages[1:] == passages[:-1]) / len(passages)
     return found
 
 

@@ -34,6 +34,7 @@ THRESHOLD = 0.7
 
 INNER = re.compile(r"(?<=[^\W\d_])[0-9@$!|]+(?=[^\W\d_])")
 WORD = re.compile(r"[^\W\d_]+")
+SIGNS = re.compile(r"[013457@$!|]+")
 _LETTERS = {ord(k): v for k, v in LOOKALIKES.items() if not INNER.fullmatch(f"a{k}a", 1, 2) and k not in "013457@$!|"}
 _DIGITS = {ord(k): v for k, v in LOOKALIKES.items() if k in "013457@$!|"}
 
@@ -73,6 +74,36 @@ class Lexicon:
             self._automaton = automaton
         return self._automaton
 
+    def _weight(self, word: str) -> float:
+        return max(self.entries.get(word, 0.0), *(self.entries.get(word[:n] + "*", 0.0) for n in range(1, len(word) + 1)))
+
+    def _at_edges(self, folded: str, hits: dict[int, float]) -> Iterator[tuple[int, float]]:
+        """Start and weight of the words that are entries once digits or signs before or after them are letters.
+
+        Such signs may as well be punctuation, so words that match without them are left as they are.
+        """
+        longest = max(map(len, self.entries))
+        done = 0
+        for signs in SIGNS.finditer(folded):
+            start = signs.start()
+            while start > done and folded[start - 1].isalpha():
+                start -= 1
+            if start == signs.start():
+                start = signs.end()
+            word = WORD.match(folded, start)
+            if start < done or not word:
+                continue
+            done = word.end()
+            if start in hits:
+                continue
+            before = signs[0][-longest:].translate(_DIGITS) if start == signs.end() else ""
+            after = SIGNS.match(folded, done)
+            after = after[0][:longest].translate(_DIGITS) if after else ""
+            found = [(self._weight(before[len(before) - i :] + word[0] + after[:j]), i) for i in range(len(before) + 1) for j in range(len(after) + 1)]
+            weight, lead = max(found)
+            if weight:
+                yield start - lead, weight
+
     def measure(self, text: str | None) -> tuple[float, float]:
         """Summed weight of the words matched, and the same by a thousand characters.
 
@@ -93,6 +124,8 @@ class Lexicon:
                     spared.append((first, last))
             elif weight := max(whole if ends else 0.0, start):
                 hits[first] = max(weight, hits.get(first, 0.0))
+        for at, weight in self._at_edges(folded, hits):
+            hits[at] = max(weight, hits.get(at, 0.0))
         total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in spared))
         return total, 1000 * total / (len(folded) + 100)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstream.llm import bpe, lines, minhash, mixing, pages, quality, recipes, toxicity, urls, vectors
+from tickstream.llm import bpe, infill, lines, minhash, mixing, pages, quality, recipes, toxicity, urls, vectors
 from tickstream.sources.tables import table_path
 
 
@@ -72,3 +72,12 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents")
     lexicon = toxicity.learn(docs, _read(spark, tables_dir, "labels").where(~_held_out("doc_id")))
     return toxicity.score(docs, lexicon).select("doc_id", _held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document rearranged for filling in its middle, and of the text restored from that."""
+    found = infill.infill(_read(spark, tables_dir, "documents"))
+    restored = infill.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )

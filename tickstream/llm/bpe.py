@@ -17,6 +17,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,22 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
             start, size = end, 0
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with texts of about ``CHARS_AT_ONCE`` bytes, so that only their ids are held at a time."""
+    size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(size):
+        end = int(np.searchsorted(size, (size[start - 1] if start else 0) + CHARS_AT_ONCE)) + 1
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """One list of 32-bit integers for each row."""
+    ends = np.cumsum([0, *map(len, rows)], dtype="i4")
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, "i4"), *(row.view("i4") for row in rows)]))
+
+
 def byte_characters() -> list[str]:
     """The character that stands for each byte: itself when printable, else one from U+0100 on."""
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
@@ -142,20 +160,22 @@ def encode(docs: DataFrame, folder: str | None = None, offsets: bool = False) ->
     """
     name = _shipped(docs.sparkSession, folder)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(SparkFiles.get(name))
-        for frame in frames:
-            texts, out = frame["text"].tolist(), {"doc_id": frame["doc_id"]}
-            if offsets:
-                found = list(bpe.encode_spans(texts))
-                out |= {"ids": [i for i, _ in found], "starts": [s[:, 0] for _, s in found], "ends": [s[:, 1] for _, s in found]}
-            else:
-                out["ids"] = list(bpe.encode(texts))
-            out["exact"] = [bpe.decode_bytes(ids) == text.encode() for ids, text in zip(out["ids"], texts)]
-            yield pd.DataFrame(out)
+        for batch in batches:
+            for part in _parts(batch):
+                texts, places = part.column("text").to_pylist(), []
+                if offsets:
+                    found = list(bpe.encode_spans(texts))
+                    ids, places = [i for i, _ in found], [[s[:, side] for _, s in found] for side in (0, 1)]
+                else:
+                    ids = list(bpe.encode(texts))
+                exact = [bpe.decode_bytes(own) == text.encode() for own, text in zip(ids, texts)]
+                columns = [part.column("doc_id"), _lists(ids), pa.array(exact, pa.bool_()), *map(_lists, places)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "exact", "starts", "ends"][: len(columns)])
 
     schema = "doc_id long, ids array<int>, exact boolean" + ", starts array<int>, ends array<int>" * offsets
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInPandas(run, schema)
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, folder: str | None = None) -> DataFrame:

@@ -1,10 +1,16 @@
 """URL rules, page texts and near-duplicate vectors against plain Python. All input is made up."""
 
 import numpy as np
+import pytest
 
 from tickstream.llm import page_examples, pages, urls, vectors
 
 
+@pytest.fixture(scope="module")
+def model():
+    return pages.example_model()
+
+
 def test_url_rules(spark):
     rows = {
         1: ("http://a.com/x", "com/", "allow"), 2: ("http://Example.COM/en/1?q=/", "example.com/en/", "block"), 3: ("https://www.example.com/en/", "www.example.com/en/", "allow"),
@@ -18,8 +24,7 @@ def test_url_rules(spark):
     assert urls.judge(table.limit(0), urls.rule_table(spark, urls.RULES)).count() == 0
 
 
-def test_main_text(spark):
-    model = pages.example_model()
+def test_main_text(spark, model):
     held_out = page_examples.labelled_pages(4, seed=99)
     trees = [pages.PageTree(page) for page in held_out]
     want = ["\n\n".join(t for t, mark in zip(tree.texts, tree.marks) if t and mark == 1) for tree in trees]
@@ -31,6 +36,24 @@ def test_main_text(spark):
     assert got[1] == "A & B\n\nOne two three, four.\n\nFive, six seven." and got[2] == got[3] == ""
 
 
+@pytest.mark.parametrize("tag", ["<svg/>", "<svg width='1' />", "<button>", "<select>", "<object data='x'>", "<iframe src='x'>", "<button>Share</button>", "<svg><title>t</title></svg>", "<noscript><p>Turn on scripts</p></noscript>"])
+@pytest.mark.parametrize("later", ["", "<button>More</button><svg></svg><select><option>1</select><object></object><iframe></iframe>"])
+def test_unclosed_elements_hide_no_article(model, tag, later):
+    paragraphs = [f"This is paragraph {i}, which has a few words, and then it ends." for i in range(5)]
+    page = "<html><body><nav><a href='/'>Home</a></nav><article><h1>A title</h1>{}</article><footer>" + later + "&copy; z</footer></body></html>"
+    body = "".join(f"<p>{text}</p>" for text in paragraphs)
+    want = next(pages.main_texts(model, [page.format(body)]))
+    assert want == "\n\n".join(["A title", *paragraphs])
+    assert next(pages.main_texts(model, [page.format(body.replace("</p>", f"{tag}</p>", 1))])) == want
+
+
+def test_long_and_missing_pages(spark, model):
+    body = "".join(f"<p>Paragraph {i} of a very long page, which goes on.</p>" for i in range(20_000))
+    table = spark.createDataFrame([(1, "u", f"<article>{body}</article>")], "page_id long, url string, html string")
+    assert pages.extract(table, model).first()["text"].count("\n\n") == 19_999
+    assert pages.extract(table.limit(0), model).count() == 0
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(40, 20))

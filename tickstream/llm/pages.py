@@ -24,7 +24,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-UNSEEN = frozenset("button iframe noscript object script select style svg template textarea title".split())
+RAW = frozenset("script style textarea title".split())
+"""Elements that hold no tags, so that everything up to their end tag is theirs."""
+UNSEEN = RAW | frozenset("button iframe noscript object select svg template".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 """Elements that a start tag ends although they have no end tag."""
 SCOPES = frozenset("ul ol dl table body html".split())
@@ -37,6 +39,19 @@ NAMING = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 FLAGS = re.compile(r"""\s(main|not|hidden)(?=\s|$)""")
 
 
+def _after(tag: str, attributes: str, html: str, at: int) -> int:
+    """Where the page goes on after the start tag of an unseen element.
+
+    That is after its end tag. An element that closes itself, or that has none before the next one of its
+    kind, hides nothing.
+    """
+    if tag in RAW:
+        end = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
+        return end.end() if end else len(html)
+    near = None if attributes.endswith("/") else re.compile(rf"<(/?){tag}\b[^>]*>", re.I).search(html, at)
+    return near.end() if near and near[1] else at
+
+
 class PageTree:
     """Nodes of a page in document order: ``parents``, ``names`` (tag, class, id and role words),
     ``texts`` (null for elements) and the number of characters ``linked``."""
@@ -50,8 +65,7 @@ class PageTree:
             self._data(html[at : found.start()])
             at, tag = found.end(), (found[2] or "").lower()
             if tag in UNSEEN and not found[1]:
-                end = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                at = _after(tag, found[3], html, at)
             elif tag and found[1]:
                 self._end(tag)
             elif tag:

@@ -14,7 +14,7 @@ from tickstream.operators.sequence import max_before
 from tickstream.plans.common import table_from_store, work_folder, write_beside
 from tickstream.session import prepare
 from tickstream.sources import read_price_store, read_topic, table_path, topic_stream
-from tickstream.streaming.ingest import market_keys, start_market_ingest, start_price_ingest, start_stock_ingest
+from tickstream.streaming.ingest import finish, market_keys, start_market_ingest, start_price_ingest, start_stock_ingest
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,12 +22,17 @@ def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quotes.decode_records(quotes.read_records(read_topic(spark, tables_dir)))
 
 
-def price_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the whole log from the earliest offsets into the price table; return the table."""
+def price_stream_ingest(spark: SparkSession, tables_dir: str, starting_offsets: str = "earliest",
+                        max_records_per_trigger: int | None = None) -> DataFrame:
+    """Stream the log from ``starting_offsets`` into the price table; return the table.
+
+    ``max_records_per_trigger`` bounds the records of a micro-batch.
+    """
     root = work_folder(spark, "price-stream-ingest")
     table = table_from_store(spark, tables_dir, root)
-    source = topic_stream(spark, table_path(tables_dir, "market_topic"), starting_offsets="earliest")
-    start_price_ingest(source, table, f"{root}/checkpoint", available_now=True).awaitTermination()
+    source = topic_stream(spark, table_path(tables_dir, "market_topic"), starting_offsets=starting_offsets,
+                          checkpoint=f"{root}/checkpoint", max_records_per_trigger=max_records_per_trigger)
+    finish(start_price_ingest(source, table, f"{root}/checkpoint", available_now=max_records_per_trigger is None))
     return table.read()
 
 

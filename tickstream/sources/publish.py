@@ -16,10 +16,15 @@ from tickstream.session import exists
 from tickstream.sources.topic import ENVELOPE
 
 
+ENDS = "topic string, partition int, offset long"
+
+
 def _current_ends(spark: SparkSession, topic_dir: str, topic: str) -> DataFrame | None:
+    """The last offset of each partition, as earlier appends noted it; a log without notes is read once."""
     if not exists(spark, topic_dir):
         return None
-    existing = spark.read.schema(ENVELOPE).parquet(topic_dir)
+    noted = exists(spark, f"{topic_dir}/_ends")
+    existing = spark.read.schema(ENDS).parquet(f"{topic_dir}/_ends") if noted else spark.read.schema(ENVELOPE).parquet(topic_dir)
     return existing.where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("_end"))
 
 
@@ -52,9 +57,16 @@ def publish_to_folder(spark: SparkSession, messages: DataFrame, topic_dir: str,
     appended: its offsets are numbered after the log's current end, so computing
     it again after the append would number differently. The returned rows are the
     receipts of this append.
+
+    The new ends of the partitions are noted in the log's folder before the rows are written, so that the
+    next append need not read the log. A failure in between leaves a gap in the offsets, never a repeated one.
     """
     ends = _current_ends(spark, topic_dir, topic)
     rows = envelope(messages, topic, partitions, ends, encoded).checkpoint(eager=True)
+    last = rows.select("topic", "partition", "offset")
+    if ends is not None:
+        last = last.unionByName(ends.select(F.lit(topic).alias("topic"), "partition", F.col("_end").alias("offset")))
+    last.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).coalesce(1).write.mode("append").parquet(f"{topic_dir}/_ends")
     rows.write.mode("append").parquet(topic_dir)
     return rows
 

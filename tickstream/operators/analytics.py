@@ -387,3 +387,17 @@ def market_beta(prices: DataFrame, market: str = "bitcoin") -> DataFrame:
         (F.min("base") < F.max("base")).alias("base_varies"), (F.min("ret") < F.max("ret")).alias("varies"))
     known = (F.col("n") >= 3) & F.col("base_varies")
     return g.select("name", "n", F.when(known, F.col("slope")).alias("beta"), F.when(known & F.col("varies"), F.col("corr") * F.col("corr")).alias("r2"))
+
+
+def restated_closes(arrived: DataFrame) -> DataFrame:
+    """Daily closes of ``name, price, timestamp, arrived`` as reported when the day ended and as they are now.
+
+    ``reported_close`` and ``reported_time`` leave out what arrived at or after the end of the UTC day, which
+    ``late_ticks`` counts; they are null if nothing had arrived by then.
+    """
+    in_time = F.col("arrived") < F.date_add("day", 1).cast("timestamp")
+    tick = F.struct(*SERIES)
+    g = arrived.withColumn("day", F.to_date("timestamp")).groupBy("day", "name").agg(
+        F.max(F.when(in_time, tick)).alias("reported"), F.max(tick).alias("final"), F.count_if(~in_time).alias("late_ticks"))
+    return g.select("day", "name", F.col("reported.price").alias("reported_close"), F.col("reported.timestamp").alias("reported_time"),
+                    F.col("final.price").alias("final_close"), F.col("final.timestamp").alias("final_time"), "late_ticks")

@@ -60,19 +60,19 @@ def stamped(obj: Column, stamp: Column) -> Column:
     return F.map_concat(rest, F.create_map(F.lit("timestamp"), stamp))
 
 
-def crypto_messages(frames: DataFrame, assets: list[str] = SUBSCRIBED) -> DataFrame:
-    """Crypto frames reduced to the subscribed assets and stamped in epoch seconds."""
+def crypto_messages(frames: DataFrame, assets: list[str] = SUBSCRIBED, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Crypto frames reduced to the subscribed assets and stamped in epoch seconds, with the columns in ``keep``."""
     d = parse_frames(frames.where(F.col("feed") == "crypto"))
     kept = F.map_filter("obj", lambda k, v: k.isin(list(assets)))
     d = where_computed(d.withColumn("kept", kept), F.size("kept") > 0)
-    return d.select("received_at", F.to_json(stamped(F.col("kept"), _seconds_variant(F.col("received_at")))).alias("message"))
+    return d.select("received_at", *keep, F.to_json(stamped(F.col("kept"), _seconds_variant(F.col("received_at")))).alias("message"))
 
 
-def stock_messages(frames: DataFrame) -> DataFrame:
-    """Non-heartbeat stock frames that are JSON objects, stamped in epoch milliseconds."""
+def stock_messages(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Non-heartbeat stock frames that are JSON objects, stamped in epoch milliseconds, with the columns in ``keep``."""
     d = parse_frames(frames.where((F.col("feed") == "stock") & ~is_heartbeat(F.col("frame"))))
     d = where_computed(d, F.col("obj").isNotNull())
-    return d.select("received_at", F.to_json(stamped(F.col("obj"), _millis_variant(F.col("received_at")))).alias("message"))
+    return d.select("received_at", *keep, F.to_json(stamped(F.col("obj"), _millis_variant(F.col("received_at")))).alias("message"))
 
 
 def encode_twice(message: Column) -> Column:
@@ -134,3 +134,14 @@ def market_closed_periods(frames: DataFrame, max_gap_seconds: float = 300.0) ->
     d = running_sum(d, ["_k"], ["received_at"], hour_bucket("received_at"), "_start", "period")
     return d.groupBy("period").agg(F.min("received_at").alias("period_start"), F.max("received_at").alias("period_end"),
                                    F.count(F.lit(1)).alias("heartbeats")).drop("period")
+
+
+def ticks_in_outages(ticks: DataFrame, outages: DataFrame) -> DataFrame:
+    """Distinct ``feed, name, price, timestamp`` of ``ticks`` strictly within an outage of their feed, with its ends.
+
+    Both sides meet by feed and hour, so a long outage is spread over as many groups as it has hours.
+    """
+    hours = F.sequence(F.date_trunc("hour", "gap_start"), F.col("gap_end"), F.expr("INTERVAL 1 HOUR"))
+    gaps = outages.select("feed", "gap_start", "gap_end", F.explode(hours).alias("hour"))
+    met = ticks.withColumn("hour", F.date_trunc("hour", "timestamp")).join(gaps, ["feed", "hour"]).where("timestamp > gap_start and timestamp < gap_end")
+    return met.select("feed", "name", "price", "timestamp", "gap_start", "gap_end").distinct()

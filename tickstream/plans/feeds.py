@@ -12,8 +12,9 @@ from tickstream.plans.common import fresh_table, work_folder, write_beside
 from tickstream.session import prepare
 from tickstream.sources import read_feed_frames
 from tickstream.sources.publish import publish_to_folder
-from tickstream.sources.tables import spread
-from tickstream.sources.topic import ENVELOPE
+from tickstream.sources.tables import frames_stream, spread
+from tickstream.sources.topic import ENVELOPE, topic_stream
+from tickstream.streaming import audit
 
 
 def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +82,13 @@ def feeds_to_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = fresh_table(spark, root, "prices")
     table.insert_if_absent(crypto_keys.unionByName(stock_keys))
     return table.read()
+
+
+def delivery_audit(spark: SparkSession, frames_path: str, topic_path: str) -> DataFrame:
+    """Every landed frame that should be in the log, with the number of its records there and whether it is lost."""
+    root = work_folder(spark, "delivery-audit")
+    running = [audit.start_expected(frames_stream(spark, frames_path), f"{root}/state", f"{root}/expected", available_now=True),
+               audit.start_delivered(topic_stream(spark, topic_path), f"{root}/state", f"{root}/delivered", available_now=True)]
+    for query in running:
+        query.awaitTermination()
+    return audit.deliveries(spark, f"{root}/state")

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.functions.sql import register_sql
-from tickstream.operators import quotes, stock
+from tickstream.operators import analytics, quotes, stock
+from tickstream.operators.frames import feed_outages, ticks_in_outages
 from tickstream.operators.log import offset_bucket
 from tickstream.operators.sequence import max_before
 from tickstream.plans.common import table_from_store, work_folder, write_beside
 from tickstream.session import prepare
-from tickstream.sources import read_price_store, read_topic, table_path, topic_stream
-from tickstream.streaming.ingest import finish, market_keys, start_market_ingest, start_price_ingest, start_stock_ingest
+from tickstream.sources import read_feed_frames, read_price_store, read_topic, table_path, topic_stream
+from tickstream.streaming.ingest import finish, market_keys, market_ticks, start_market_ingest, start_price_ingest, start_stock_ingest
 
 
 def _decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,3 +197,33 @@ def stock_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.groupBy("symbol", F.to_date("timestamp").alias("day")).agg(
         F.min(order)["price"].alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max(order)["price"].alias("close"), F.count(F.lit(1)).alias("trades"))
+
+
+def outage_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks that the log holds for times when their feed landed no frame for over five minutes."""
+    prepare(spark)
+    ticks = market_ticks(quotes.read_records(read_topic(spark, tables_dir))).select("feed", "name", "price", F.col("quote_time").alias("timestamp"))
+    return ticks_in_outages(ticks, feed_outages(read_feed_frames(spark, tables_dir), 300.0))
+
+
+def _arrived_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct stored keys of the crypto quotes in the log, with the time ``arrived`` of the first record of each.
+
+    A record arrived when the newest record of its partition up to it was created: create times alone may go back.
+    """
+    times = quotes.read_records(read_topic(spark, tables_dir)).select("partition", "offset", "timestamp").distinct()
+    times = max_before(times, ["partition"], ["offset"], offset_bucket(), "timestamp", "prior")
+    times = times.select("partition", "offset", F.greatest("timestamp", "prior").alias("arrived"))
+    ticks = quotes.conform_ticks(quotes.quote_ticks(_decoded(spark, tables_dir)))
+    ticks = quotes.where_computed(ticks.select("partition", "offset", "name", "price", "timestamp"), F.col("price").isNotNull())
+    return ticks.join(times, ["partition", "offset"]).groupBy("name", "price", "timestamp").agg(F.min("arrived").alias("arrived"))
+
+
+def prices_known_at(spark: SparkSession, tables_dir: str, moment: dt.datetime) -> DataFrame:
+    """The stored keys that had arrived before ``moment``, whatever times they are stamped with."""
+    return _arrived_keys(spark, tables_dir).where(F.col("arrived") < F.lit(moment)).drop("arrived")
+
+
+def restated_daily_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each name's daily close as known at the end of the day and as known now, and how many ticks came late."""
+    return analytics.restated_closes(_arrived_keys(spark, tables_dir))

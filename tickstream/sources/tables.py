@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickstream.sources.topic import exact_glob
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -41,8 +43,8 @@ FRAMES_SCHEMA = "feed string, frame string, received_at timestamp"
 
 
 def frames_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream landed frames ``(feed, frame, received_at)`` from a folder of Parquet files."""
+    """Stream landed frames ``(feed, frame, received_at)`` from a Parquet file or a folder of them."""
     reader = spark.readStream.schema(FRAMES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(exact_glob(path))

@@ -111,9 +111,9 @@ def test_key_collision_report(spark, tables_dir):
     for r, k, v, p, rej in L.ticks(tables_dir):
         if p is not None:
             groups[(k, p, O.cut_ms(r["qt"]))].append((r, v))
-    want = {key: (len(v), len({(r["partition"], r["offset"]) for r, _ in v}), len({r["qt"] for r, _ in v}))
+    want = {key: (len(v), len({(r["partition"], r["offset"]) for r, _ in v}), len({r["qt"] for r, _ in v}), len({t if isinstance(t, str) else repr(t) for _, t in v}))
             for key, v in groups.items() if len(v) >= 2}
-    got = {(r.name, r.price, _naive(r.timestamp)): (r.ticks, r.records, r.micros)
+    got = {(r.name, r.price, _naive(r.timestamp)): (r.ticks, r.records, r.micros, r.texts)
            for r in ingest.key_collision_report(spark, tables_dir).collect()}
     assert got == want
 

@@ -94,11 +94,27 @@ def with_json_kind(df: DataFrame, parsed: str, as_map: str, out: str) -> DataFra
     return d.withColumn(out, kind).drop(tmp)
 
 
+def number_text(value: Column) -> Column:
+    """A JSON number as text: an integer's digits, else the double it stands for.
+
+    Doubles have a fraction (``2.0``), and an exponent only below 0.0001 and from 1e16 on (``1e-05``), so
+    that different spellings of one number give one text.
+    """
+    double = F.try_variant_get(value, "$", "double")
+    size, text = F.abs(double), double.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,22)").cast("string"), r"(\.\d+?)0*$", "$1")
+    parts = F.split(text, "E")
+    power = F.concat(F.regexp_replace(parts[0], r"\.0$", ""), F.format_string("e%+03d", F.get(parts, 1).try_cast("int")))
+    written = F.when((size == 0) | size.between(1e-4, 9999999999999998.0), plain).otherwise(power)
+    return F.when(F.schema_of_variant(value).rlike(r"INT$|^DECIMAL\((19|[23]\d),0\)"), F.to_json(value)).otherwise(written)
+
+
 def value_text(value: Column, kind: Column) -> Column:
-    """A JSON value as text: a string's content, NULL for null, else its JSON text."""
+    """A JSON value as text: a string's content, NULL for null, see :func:`number_text`, else its JSON text."""
     return (
         F.when(kind == "string", F.variant_get(value, "$", "string"))
         .when(kind == "null", F.lit(None).cast("string"))
+        .when(kind == "number", number_text(value))
         .otherwise(F.to_json(value))
     )
 

@@ -43,11 +43,12 @@ CREATE OR REPLACE TEMPORARY FUNCTION tickstream_stamp_text(t DOUBLE) RETURNS STR
 
 # Tick list of a quote map; key order is taken from the text (first occurrence).
 # Both sides are sorted by key and zipped, then put back in first-occurrence order,
-# so no lambda has to look a key up in the map.
+# so no lambda has to look a key up in the map. A number beyond the range of doubles is written as 1e400
+# or -1e400, because to_json would turn it into the string "Infinity" or "-Infinity".
 _TICKS_JSON = """
 CREATE OR REPLACE TEMPORARY FUNCTION tickstream_ticks_json(m MAP<STRING, VARIANT>, s STRING, stamp STRING)
 RETURNS STRING RETURN
-  to_json(transform(
+  replace(replace(to_json(transform(transform(
     array_sort(
       zip_with(
         array_sort(transform(
@@ -57,7 +58,11 @@ RETURNS STRING RETURN
           (l, r) -> CASE WHEN l.key < r.key THEN -1 WHEN l.key > r.key THEN 1 ELSE 0 END),
         (o, e) -> named_struct('pos', o.pos, 'name', e.key, 'price', e.value)),
       (l, r) -> l.pos - r.pos),
-    x -> named_struct('name', x.name, 'price', x.price, 'timestamp', stamp)))
+    x -> named_struct('name', x.name, 'price', x.price, 'beyond',
+      CASE WHEN schema_of_variant(x.price) = 'DOUBLE' THEN
+        CASE try_variant_get(x.price, '$', 'double') WHEN double('Infinity') THEN 1 WHEN double('-Infinity') THEN -1 END END)),
+    x -> named_struct('name', x.name, 'price', IF(x.beyond IS NULL, x.price, NULL), 'price beyond doubles', x.beyond, 'timestamp', stamp))),
+    '"price beyond doubles":1', '"price":1e400'), '"price beyond doubles":-1', '"price":-1e400')
 """
 
 _PARSE_EVENT = """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators import analytics as A
-from tickstream.operators import comovement, store
+from tickstream.operators import comovement, store, swings
 from tickstream.operators.store import write_clustered
 from tickstream.plans.common import table_from_store, work_folder
 from tickstream.session import prepare
@@ -167,3 +167,8 @@ def comovement_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of names whose hourly returns correlate by 0.9 or more over 30 shared hours or more."""
     returns = A.hourly_returns(_prices(spark, tables_dir)).where(F.abs("ret") < float("inf"))
     return comovement.comovement_groups(returns, 30, 0.9)
+
+
+def price_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rises and falls of five percent or more in each name's price history."""
+    return swings.price_swings(_prices(spark, tables_dir), 0.05)

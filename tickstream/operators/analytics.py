@@ -269,10 +269,15 @@ def asof_join(prices: DataFrame, left_name: str = "AAPL", right_name: str = "bit
     return d.select("timestamp", "price", m["timestamp"].alias("btc_timestamp"), m["price"].alias("btc_price"))
 
 
+def hourly_closes(prices: DataFrame) -> DataFrame:
+    """``name, hour, close``: the last price of each name in each hour."""
+    return prices.groupBy("name", F.date_trunc("hour", "timestamp").alias("hour")).agg(_last().alias("close"))
+
+
 def hourly_returns(prices: DataFrame, names: list[str] | None = None) -> DataFrame:
     """``ln(close(h) / close(h - 1 hour))`` per name where both hours have rows and closes > 0."""
     p = prices if names is None else prices.where(F.col("name").isin(names))
-    closes = p.withColumn("hour", F.date_trunc("hour", "timestamp")).groupBy("name", "hour").agg(_last().alias("close"))
+    closes = hourly_closes(p)
     prev = closes.select("name", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), F.col("close").alias("prev_close"))
     r = closes.join(prev, ["name", "hour"]).where((F.col("close") > 0) & (F.col("prev_close") > 0))
     return r.select("name", "hour", F.ln(F.col("close") / F.col("prev_close")).alias("ret"))

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators import analytics as A
-from tickstream.operators import comovement, store, swings
+from tickstream.operators import comovement, history, store, swings
 from tickstream.operators.store import write_clustered
+from tickstream.operators.summaries import DailySketches
 from tickstream.plans.common import table_from_store, work_folder
 from tickstream.session import prepare
 from tickstream.sources import read_price_store, table_path
@@ -163,12 +164,42 @@ def bitcoin_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.market_beta(_prices(spark, tables_dir), "bitcoin")
 
 
+def hourly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``name, hour, ret``: finite log returns between the closes of consecutive hours."""
+    return A.hourly_returns(_prices(spark, tables_dir)).where(F.abs("ret") < float("inf"))
+
+
 def comovement_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of names whose hourly returns correlate by 0.9 or more over 30 shared hours or more."""
-    returns = A.hourly_returns(_prices(spark, tables_dir)).where(F.abs("ret") < float("inf"))
-    return comovement.comovement_groups(returns, 30, 0.9)
+    return comovement.comovement_groups(hourly_returns(spark, tables_dir), 30, 0.9)
 
 
 def price_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rises and falls of five percent or more in each name's price history."""
     return swings.price_swings(_prices(spark, tables_dir), 0.05)
+
+
+def _closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.hourly_closes(_prices(spark, tables_dir)).where((F.col("close") > 0) & (F.col("close") < float("inf")))
+
+
+def volatility_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calm and turbulent periods of each name, by the size of its hourly returns."""
+    return history.volatility_regimes(hourly_returns(spark, tables_dir))
+
+
+def recurring_price_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every day-long stretch of a name's hourly prices, the most similar other stretch of its history."""
+    return history.recurring_shapes(_closes(spark, tables_dir), 24)
+
+
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holding a name while its daily average price is above its weekly one, compared with always holding."""
+    return history.crossover_backtest(_closes(spark, tables_dir), 24, 168)
+
+
+def weekly_price_bands(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Usual price range of each name over the past ``days`` days, for each day, from daily summaries."""
+    sketches = DailySketches(spark, f"{work_folder(spark, 'price-bands')}/days")
+    sketches.renew(_prices(spark, tables_dir))
+    return sketches.bands(days)

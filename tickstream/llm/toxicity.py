@@ -30,11 +30,14 @@ BEGINNINGS = range(4, 8)
 """Lengths of the beginnings of words that may become entries."""
 LEAST_WEIGHT = 2.5
 LEAST_EVIDENCE = 15.0
+LEAST_CLEAN_USES = 5
+"""Clean documents that must hold a phrase, and no toxic one, before it is an exception."""
 THRESHOLD = 0.7
 
 INNER = re.compile(r"(?<=[^\W\d_])[0-9@$!|]+(?=[^\W\d_])")
 WORD = re.compile(r"[^\W\d_]+")
 SIGNS = re.compile(r"[013457@$!|]+")
+BEFORE, AFTER = re.compile(r"[^\W\d_]{1,30} \Z"), re.compile(r" [^\W\d_]{1,30}(?![^\W\d_])")
 _LETTERS = {ord(k): v for k, v in LOOKALIKES.items() if not INNER.fullmatch(f"a{k}a", 1, 2) and k not in "013457@$!|"}
 _DIGITS = {ord(k): v for k, v in LOOKALIKES.items() if k in "013457@$!|"}
 
@@ -96,22 +99,19 @@ class Lexicon:
             done = word.end()
             if start in hits:
                 continue
+            core = word[0][: longest + 1]  # no entry reaches further
             before = signs[0][-longest:].translate(_DIGITS) if start == signs.end() else ""
             after = SIGNS.match(folded, done)
-            after = after[0][:longest].translate(_DIGITS) if after else ""
-            found = [(self._weight(before[len(before) - i :] + word[0] + after[:j]), i) for i in range(len(before) + 1) for j in range(len(after) + 1)]
+            after = after[0][:longest].translate(_DIGITS) if after and len(core) <= longest else ""
+            found = [(self._weight(before[len(before) - i :] + core + after[:j]), i) for i in range(len(before) + 1) for j in range(len(after) + 1)]
             weight, lead = max(found)
             if weight:
                 yield start - lead, weight
 
-    def measure(self, text: str | None) -> tuple[float, float]:
-        """Summed weight of the words matched, and the same by a thousand characters.
-
-        A word counts once, with its heaviest entry; words inside an exception phrase do not count.
-        """
-        folded = fold(text)
+    def hits(self, folded: str) -> dict[int, float]:
+        """Where words match and their weight: each counts once, with its heaviest entry, but not inside an exception phrase."""
         if not self.entries or not folded:
-            return 0.0, 0.0
+            return {}
         hits: dict[int, float] = {}
         spared = []
         for last, (size, whole, start) in self._built().iter(folded):
@@ -126,7 +126,24 @@ class Lexicon:
                 hits[first] = max(weight, hits.get(first, 0.0))
         for at, weight in self._at_edges(folded, hits):
             hits[at] = max(weight, hits.get(at, 0.0))
-        total = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in spared))
+        inside = {at for a, b in spared for at in range(a, b + 1)}
+        return {at: weight for at, weight in hits.items() if at not in inside}
+
+    def phrases(self, text: str | None) -> set[str]:
+        """Each matched word with the word before it and with the one after it."""
+        folded, found = fold(text), set()
+        for at in self.hits(folded):
+            word = WORD.match(folded, at)
+            if word and len(word[0]) <= 30:
+                before, after = BEFORE.search(folded[max(0, at - 31) : at]), AFTER.match(folded, word.end())
+                found |= {before[0] + word[0]} if before else set()
+                found |= {word[0] + after[0]} if after else set()
+        return found
+
+    def measure(self, text: str | None) -> tuple[float, float]:
+        """Summed weight of the words matched, and the same by a thousand characters."""
+        folded = fold(text)
+        total = sum(self.hits(folded).values())
         return total, 1000 * total / (len(folded) + 100)
 
     def score(self, text: str | None) -> float:
@@ -166,22 +183,29 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, exceptions:
     if len(sizes) < 2:
         return Lexicon({}, exceptions)
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            toxic, clean = Counter(), Counter()
-            for text, label in zip(frame["text"], frame["toxic"]):
-                (toxic if label else clean).update(_candidates(text))
-            yield pd.DataFrame([(entry, n, clean[entry]) for entry, n in toxic.items()] + [(e, 0, n) for e, n in clean.items() if e not in toxic], columns=["entry", "toxic", "clean"])
+    def used(terms) -> DataFrame:
+        """In how many toxic and clean documents each of the terms that ``terms`` finds in a text occurs."""
+
+        def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                toxic, clean = Counter(), Counter()
+                for text, label in zip(frame["text"], frame["toxic"]):
+                    (toxic if label else clean).update(terms(text))
+                yield pd.DataFrame([(entry, n, clean[entry]) for entry, n in toxic.items()] + [(e, 0, n) for e, n in clean.items() if e not in toxic], columns=["entry", "toxic", "clean"])
+
+        return texts.mapInPandas(count, "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
-    used = texts.mapInPandas(count, "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     bad, good = F.col("toxic"), F.col("clean")
     share = sizes[1] / (sizes[0] + sizes[1])
     weight = F.log((bad + 0.5) / (sizes[1] + 1)) - F.log((good + 0.5) / (sizes[0] + 1))
     part = bad / (bad + good)
     evidence = bad * F.log(part / share) + F.when(good > 0, good * F.log((1 - part) / (1 - share))).otherwise(0.0)
-    found = used.where(bad > 0).select("entry", weight.alias("weight"), evidence.alias("evidence")).where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= LEAST_EVIDENCE))
+    found = used(_candidates).where(bad > 0).select("entry", weight.alias("weight"), evidence.alias("evidence")).where((F.col("weight") >= LEAST_WEIGHT) & (F.col("evidence") >= LEAST_EVIDENCE))
     entries = {row["entry"]: row["weight"] for row in found.select("entry", "weight").collect()}
     lexicon = Lexicon(_shortest(entries), exceptions)
+    harmless = used(lexicon.phrases).where((bad == 0) & (good >= LEAST_CLEAN_USES)).select("entry").collect()
+    exceptions = (*exceptions, *sorted(row["entry"] for row in harmless))
+    lexicon = Lexicon(lexicon.entries, exceptions)
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

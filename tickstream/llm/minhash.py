@@ -16,13 +16,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.graph import components_in_buckets, sharing, stored
+from tickstream.llm.graph import components_in_buckets, meetings, sharing, spread_join, stored
 
 BANDS, ROWS = 32, 5
 """Pairs of similarity 0.8 share none of 32 bands of 5 hashes in 3 of a million cases."""
 BATCH = 16
 BLOCK, SLICE = 512, 2048
 """Documents of a large group are compared in blocks of about this many, by so many shingles at a time."""
+LONG = 1 << 15
+"""A text of this many bytes takes as much room in a block as two short ones, and so on."""
 MISS = 1e-6
 """The Bayesian test drops a pair once its similarity reaches the threshold with less than this probability."""
 
@@ -111,7 +113,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             yield frame[["a", "b"]]
 
     side = lambda x: classes.select(F.col("id").alias(x), F.col("sketch").alias("s" + x))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInPandas(run, "a long, b long")
+    return spread_join(stored(pairs), side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInPandas(run, "a long, b long")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -120,7 +122,7 @@ def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, p
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, seen = None, None
         for frame in frames:
-            linked = []
+            frame, linked = frame.sort_values("a"), []
             for a, ta, tb in zip(frame["a"], frame["ta"], frame["tb"]):
                 if last != (a, ta):
                     last, seen = (a, ta), shingles(ta, words)
@@ -131,18 +133,17 @@ def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, p
 
     side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias("t" + x))
     likely = stored(_likely(pairs, classes, percent))
-    return stored(likely.join(side("b"), "b").join(side("a"), "a").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long").distinct())
+    return stored(spread_join(likely, side("a"), "a").join(side("b"), "b").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long").distinct())
 
 
 def _linked(frame: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
-    """Links between the components of one pair of blocks, one for each document and component.
+    """Links between the documents of two blocks, one for each document and component.
 
     Set sizes and intersections come from products of document-by-shingle matrices, a slice of the
     shingles at a time.
     """
-    apart = np.flatnonzero((frame["c"] != frame["main"]).to_numpy())
-    if not len(apart):
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    block = frame["block"].to_numpy()
+    one, other = np.flatnonzero(block == frame["i"].iloc[0]), np.flatnonzero(block == frame["j"].iloc[0])
     sets = [shingles(text, words) for text in frame["text"]]
     sizes = np.array([len(found) for found in sets])
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -151,26 +152,23 @@ def _linked(frame: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:
     column, row = number[column[shared]], row[shared]
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
-    both = np.zeros((len(apart), len(sets)), dtype="f4")
+    both = np.zeros((len(one), len(other)), dtype="f4")
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, SLICE):
         part = slice(*np.searchsorted(column, [start, start + SLICE]))
         holds = np.zeros((len(sets), SLICE), dtype="f4")
         holds[row[part], column[part] - start] = 1
-        both += holds[apart] @ holds.T
-    own = frame["c"].to_numpy()
-    one, other = np.nonzero((100 * both >= percent * (sizes[apart][:, None] + sizes - both)) & (own[apart][:, None] != own))
-    ids = frame["id"].to_numpy()
-    found = pd.DataFrame({"a": ids[apart[one]], "b": ids[other], "c": own[other]}).drop_duplicates(["a", "c"])
+        both += holds[one] @ holds[other].T
+    ids, own = frame["id"].to_numpy(), frame["c"].to_numpy()
+    near = 100 * both >= percent * (sizes[one][:, None] + sizes[other] - both)
+    a, b = np.nonzero(near & (own[one][:, None] != own[other]))
+    found = pd.DataFrame({"a": ids[one[a]], "b": ids[other[b]], "c": own[other[b]]}).drop_duplicates(["a", "c"])
     return found[["a", "b"]]
 
 
 def _links_in_groups(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between components of the same group (``main, id, c``), whose documents meet in blocks."""
-    blocks = groups.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "main").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    met = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "main", "c", "id", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j")
-    )
+    weights = texts.groupBy(F.col("doc_id").alias("id")).agg(F.sum(1 + F.octet_length("text") / LONG).alias("weight"))
+    met = meetings(stored(groups.join(weights, "id")), BLOCK)
     rows = met.join(texts.withColumnRenamed("doc_id", "id"), "id")
     return stored(rows.groupBy("main", "i", "j").applyInPandas(lambda frame: _linked(frame, words, percent), "a long, b long").distinct())
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.graph import components_in_buckets, sharing
+from tickstream.llm.graph import components_in_buckets, meetings, sharing, spread_join, stored
 
 TABLES, HASHES = 10, 3
 BLOCK = 512
@@ -33,8 +33,11 @@ def hadamard(x: np.ndarray) -> np.ndarray:
 
 
 def buckets(vectors: np.ndarray, tables: int = TABLES, hashes: int = HASHES) -> np.ndarray:
-    """Per row and table the own bucket and ``hashes`` probed ones, as one row of numbers."""
-    width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+    """Per row and table the own bucket and ``hashes`` probed ones, as one row of numbers.
+
+    Short vectors are padded to 32 coordinates, as few rotations differ in a space of few dimensions.
+    """
+    width = 1 << max(5, (vectors.shape[1] - 1).bit_length())
     padded = np.zeros((len(vectors), width), dtype="f4")
     padded[:, : vectors.shape[1]] = vectors
     signs = np.random.default_rng(23).choice(np.array([-1, 1], dtype="f4"), (tables * hashes, 3, width))
@@ -77,6 +80,17 @@ def _counted(frame: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.DataFrame({"id": [*rows["id"], *columns["id"]], "links": [*(linked @ columns["n"].to_numpy()), *(rows["n"].to_numpy() @ linked)]})
 
 
+def _linked(frame: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links between the vectors of two blocks, one for each vector and component."""
+    one, other = frame[frame["block"] == frame["i"].iloc[0]], frame[frame["block"] == frame["j"].iloc[0]]
+    if not len(one) or not len(other):
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    own = other["c"].to_numpy()
+    a, b = np.nonzero((_unit(one["vector"]) @ _unit(other["vector"]).T >= least) & (one["c"].to_numpy()[:, None] != own))
+    found = pd.DataFrame({"a": one["id"].to_numpy()[a], "b": other["id"].to_numpy()[b], "c": own[b]}).drop_duplicates(["a", "c"])
+    return found[["a", "b"]]
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every row of ``vectors`` (``vec_id, embedding, label``).
 
@@ -109,16 +123,20 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
                     yield same.loc[(_unit(same["va"]) * _unit(same["vb"])).sum(axis=1) >= least, ["a", "b"]]
 
         side = lambda c: classes.select(F.col("id").alias(c), F.col("label").alias("l" + c), F.col("vector").alias("v" + c))
-        both = pairs.join(side("a"), "a").join(side("b"), "b").where("la = lb")
+        both = spread_join(stored(pairs), side("a"), "a").join(side("b"), "b").where("la = lb")
         return both.select("a", "b", "va", "vb").mapInPandas(run, "a long, b long").distinct().checkpoint()
 
+    def confirm_groups(groups: DataFrame) -> DataFrame:
+        rows = meetings(stored(groups.withColumn("weight", F.lit(1))), BLOCK).join(classes.select("id", "label", F.size("vector").alias("size"), "vector"), "id")
+        return stored(rows.groupBy("main", "label", "size", "i", "j").applyInPandas(lambda frame: _linked(frame, least), "a long, b long").distinct())
+
     members = classes.select("id", F.xxhash64("label").alias("label"), "vector").mapInPandas(hashed, "id long, label long, key long, size int")
-    found = components_in_buckets(sharing(members.select(F.xxhash64("label", "key", "size").alias("bucket"), "id")), confirm)
+    found = components_in_buckets(sharing(members.select(F.xxhash64("label", "key", "size").alias("bucket"), "id")), confirm, confirm_groups)
 
     # Every link lies within a component, so comparing components in blocks counts each link once.
     placed = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())
     blocks = placed.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = placed.join(blocks, "component").join(classes, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = spread_join(stored(placed), blocks, "component").join(classes, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     pairs = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", "label", F.size("vector").alias("size"), F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "id", "n", "vector"
     )

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.llm.graph import spread_join
+
 CUT_BITS = 11
 """A chunk ends after a byte in 2048, as the bytes before it decide."""
 SHORTEST, LONGEST = 256, 1 << 16
@@ -92,6 +94,6 @@ def exact_duplicates(docs: DataFrame, id_bytes: int = ID_BYTES) -> DataFrame:
 
     listed = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, recipe binary, digest binary").checkpoint()
     groups = listed.groupBy("recipe").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return listed.join(groups, "recipe").select(
+    return spread_join(listed, groups, "recipe").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )

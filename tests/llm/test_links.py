@@ -3,9 +3,10 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from tickstream.llm import minhash, vectors
+from tickstream.llm import graph, minhash, vectors
 from tickstream.llm.graph import spread_join
 
 
@@ -29,6 +30,18 @@ def test_rows_of_a_frequent_key_are_dealt_out(spark):
     assert spread_join(rows.limit(0), other, "key").count() == 0
 
 
+@pytest.mark.parametrize("few", [0, graph.FEW])
+def test_components_of_a_chain_a_hub_and_a_ring(spark, monkeypatch, few):
+    monkeypatch.setattr(graph, "FEW", few)
+    chain = [(i, i + 1) for i in range(10, 40)]
+    hub = [(500, i) for i in range(501, 900)] + [(899, 450)]
+    ring = [(1000, 1002), (1002, 1001), (1001, 1000), (1000, 1000), (1000, None)]
+    links = spark.createDataFrame(chain[::-1] + hub + ring, "a long, b long")
+    got = {r.id: r.component for r in graph.components(links).collect()}
+    assert got == dict.fromkeys(range(11, 41), 10) | dict.fromkeys(range(500, 900), 450) | dict.fromkeys([1001, 1002], 1000)
+    assert graph.components(links.limit(0)).count() == 0
+
+
 def test_vectors_around_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 16)
     draw = random.Random(4)

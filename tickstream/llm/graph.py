@@ -13,6 +13,8 @@ HUB_ROUNDS = 3
 """How often items are compared with a random one of their bucket before all remaining pairs are."""
 PARTS = 1000
 """A key that more than one in this many rows share is split, so fewer keys than this are."""
+FEW = 200_000
+"""So many rows of a few numbers each are at most 10 MB and can be broadcast."""
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -41,6 +43,15 @@ def spread_join(rows: DataFrame, other: DataFrame, key: str, total: int | None =
     return dealt.join(copied, [key, "part"]).drop("part")
 
 
+def number_join(rows: DataFrame, other: DataFrame, key: str, total: int | None = None) -> DataFrame:
+    """:func:`spread_join` for ``rows`` that hold a few numbers each.
+
+    Where they are few, they are broadcast, so that neither they nor ``other`` are shuffled.
+    """
+    total = rows.count() if total is None else total
+    return F.broadcast(rows).join(other, key) if total <= FEW else spread_join(rows, other, key, total)
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component`` of every item that ``links`` (``a, b`` longs) joins to a smaller one.
 
@@ -51,17 +62,16 @@ def components(links: DataFrame) -> DataFrame:
     very many of them, so that they do not gather in one task. Links with a null end are ignored.
     """
     stars = stored(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
-    before = None
     while True:
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 31))).first()
-        if state == before or not state[0]:
-            return stars.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        before = state
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        ends = both.groupBy("u").agg(F.count_if(F.col("v") < F.col("u")).alias("smaller"), F.count_if(F.col("v") > F.col("u")).alias("larger"))
+        total, tangled = ends.agg(F.sum("smaller"), F.count_if(F.expr("smaller > 1 or smaller = 1 and larger > 0"))).first()
+        if not tangled:
+            return stars.select(F.col("u").alias("id"), F.col("v").alias("component"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = spread_join(both, least, "u", 2 * state[0]).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = number_join(both, least, "u", 2 * total).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = spread_join(large, least, "u", state[0]).select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        small = number_join(large, least, "u", total).select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
         stars = stored(small.select("e.*").where("u != v").distinct())
 
 
@@ -69,7 +79,7 @@ def sharing(members: DataFrame) -> DataFrame:
     """Those of the items (``bucket, id``) that share their bucket with another, as a stored table."""
     members = stored(members.distinct())
     shared = members.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    return stored(spread_join(members, shared.drop("most"), "bucket"))
+    return stored(number_join(members, shared.drop("most"), "bucket"))
 
 
 def meetings(groups: DataFrame, size: int) -> DataFrame:
@@ -82,7 +92,7 @@ def meetings(groups: DataFrame, size: int) -> DataFrame:
     outside = F.col("c") != F.col("main")
     blocks = lambda which: F.ceil(F.coalesce(F.sum(F.when(which, F.col("weight"))), F.lit(0)) / size).cast("int")
     counted = groups.groupBy("main").agg(blocks(outside).alias("p"), blocks(~outside).alias("q")).where("p > 0")
-    placed = spread_join(groups, counted, "main").withColumn(
+    placed = number_join(groups, counted, "main").withColumn(
         "block", F.when(outside, F.pmod(F.xxhash64("id"), "p")).otherwise(F.col("p") + F.pmod(F.xxhash64("id"), "q")).cast("int")
     )
     met = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.when(outside, F.col("p") + F.col("q")).otherwise(F.col("p")) - 1)))
@@ -108,7 +118,7 @@ def components_in_buckets(members: DataFrame, confirm: Callable[[DataFrame], Dat
         placed = stored(members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("c")))
         parts = placed.groupBy("bucket", "c").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "bucket", F.lit(last)), "id")).alias("drawn"))
         main = parts.groupBy("bucket").agg(F.max(F.struct("n", "c", F.col("drawn.id").alias("hub"))).alias("main"), F.count("*").alias("parts"))
-        placed = stored(spread_join(placed, main.where("parts > 1").select("bucket", F.col("main.c").alias("main"), F.col("main.hub").alias("hub")), "bucket"))
+        placed = stored(number_join(placed, main.where("parts > 1").select("bucket", F.col("main.c").alias("main"), F.col("main.hub").alias("hub")), "bucket"))
         apart = placed.where("c != main")
         if apart.isEmpty():
             return found
@@ -120,7 +130,7 @@ def components_in_buckets(members: DataFrame, confirm: Callable[[DataFrame], Dat
 
     placed = stored(placed.select("bucket", "id", "hub").join(found, "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component"))
     main = placed.where("id = hub").select("bucket", F.col("c").alias("main"))
-    placed = stored(spread_join(placed.drop("hub"), main, "bucket"))
+    placed = stored(number_join(placed.drop("hub"), main, "bucket"))
     split = placed.where("c != main").select("bucket").distinct()
     more = confirm_groups(placed.join(split, "bucket", "left_semi").select("main", "id", "c").distinct())
     return found if more.isEmpty() else components(links.unionByName(more))

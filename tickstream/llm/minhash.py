@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.graph import components_in_buckets, meetings, sharing, spread_join, stored
+from tickstream.llm.graph import components_in_buckets, meetings, number_join, sharing, stored
 
 BANDS, ROWS = 32, 5
 """Pairs of similarity 0.8 share none of 32 bands of 5 hashes in 3 of a million cases."""
@@ -113,7 +113,7 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             yield frame[["a", "b"]]
 
     side = lambda x: classes.select(F.col("id").alias(x), F.col("sketch").alias("s" + x))
-    return spread_join(stored(pairs), side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInPandas(run, "a long, b long")
+    return number_join(stored(pairs), side("a"), "a").join(side("b"), "b").select("a", "b", "sa", "sb").mapInPandas(run, "a long, b long")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -133,7 +133,7 @@ def _links(pairs: DataFrame, texts: DataFrame, classes: DataFrame, words: int, p
 
     side = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias("t" + x))
     likely = stored(_likely(pairs, classes, percent))
-    return stored(spread_join(likely, side("a"), "a").join(side("b"), "b").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long").distinct())
+    return stored(number_join(likely, side("a"), "a").join(side("b"), "b").select("a", "b", "ta", "tb").mapInPandas(run, "a long, b long").distinct())
 
 
 def _linked(frame: pd.DataFrame, words: int, percent: int) -> pd.DataFrame:

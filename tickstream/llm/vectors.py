@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstream.llm.graph import components_in_buckets, meetings, sharing, spread_join, stored
+from tickstream.llm.graph import components_in_buckets, meetings, number_join, sharing, stored
 
 TABLES, HASHES = 10, 3
 BLOCK = 512
@@ -123,7 +123,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
                     yield same.loc[(_unit(same["va"]) * _unit(same["vb"])).sum(axis=1) >= least, ["a", "b"]]
 
         side = lambda c: classes.select(F.col("id").alias(c), F.col("label").alias("l" + c), F.col("vector").alias("v" + c))
-        both = spread_join(stored(pairs), side("a"), "a").join(side("b"), "b").where("la = lb")
+        both = number_join(stored(pairs), side("a"), "a").join(side("b"), "b").where("la = lb")
         return both.select("a", "b", "va", "vb").mapInPandas(run, "a long, b long").distinct().checkpoint()
 
     def confirm_groups(groups: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     # Every link lies within a component, so comparing components in blocks counts each link once.
     placed = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())
     blocks = placed.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = spread_join(stored(placed), blocks, "component").join(classes, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = number_join(stored(placed), blocks, "component").join(classes, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     pairs = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", "label", F.size("vector").alias("size"), F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "id", "n", "vector"
     )

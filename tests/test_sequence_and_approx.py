@@ -262,3 +262,13 @@ def test_clustered_files_split_a_name_with_one_price(spark, tmp_path):
     assert len(sizes) > 4 and max(sizes) < 10_000
     wrong = A.stored_positions(stored).where("pos != unix_seconds(timestamp) + 1")
     assert wrong.isEmpty() and A.stored_positions(stored).count() == 20_000
+
+
+def test_tasks_write_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickstream.operators.store.TASK_ROWS", 1000)
+    rows = spark.range(20_000).selectExpr("'n' || id % 3 AS name", "CAST(id % 7 AS DOUBLE) AS price", "timestamp_seconds(id) AS timestamp")
+    write_clustered(rows, f"{tmp_path}/prices")
+    stored = spark.read.parquet(f"{tmp_path}/prices")
+    assert max(r["count"] for r in stored.groupBy("_metadata.file_name").count().collect()) < 2500
+    plan = A.stored_positions(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan

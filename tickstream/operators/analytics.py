@@ -205,10 +205,12 @@ def stored_positions(stored: DataFrame) -> DataFrame:
     ``stored`` reads Parquet files written by :func:`tickstream.operators.store.write_clustered`. A row's
     place in its file gives its position among the file's rows of the name; rows of the same name in
     earlier files are counted from one summary row per file and name, so the table is not shuffled again.
+    The first row of a name in a file is its least there; it is taken by its place, as the minimum of a
+    struct would sort all rows.
     """
     rows = stored.select("name", "price", "timestamp", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    parts = rows.groupBy("file", "name").agg(F.min("row").alias("start"), F.count("*").alias("n"), F.min(F.struct("price", "timestamp", "file")).alias("least"))
-    earlier = Window.partitionBy("name").orderBy("least").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("file", "name").agg(F.min("row").alias("start"), F.count("*").alias("n"), F.min_by("price", "row").alias("price"), F.min_by("timestamp", "row").alias("timestamp"))
+    earlier = Window.partitionBy("name").orderBy("price", "timestamp", "file").rowsBetween(Window.unboundedPreceding, -1)
     shifts = parts.select("file", "name", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("start") + 1).alias("shift"))
     return rows.join(shifts, ["file", "name"]).select("name", "price", "timestamp", (F.col("row") + F.col("shift")).alias("pos"))
 

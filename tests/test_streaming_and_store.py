@@ -327,3 +327,13 @@ def test_top_names_with_more_names_than_counters(spark):
     log(f"{root}/log", ["often"] * 12 + [f"more{i}" for i in range(500)])
     run()
     assert [r.name for r in monitors.top_names(f"{root}/state", spark, k=200).collect()] == ["often"]
+
+
+def test_loads_and_inserts_deal_many_rows_to_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickstream.operators.store.TASK_ROWS", 1000)
+    table = PriceTable.create(spark, "bounded_tasks", f"{tmp_path}/t")
+    ticks = lambda first: spark.range(first, first + 10_000).selectExpr("'n' || id % 3 AS name", "CAST(id AS DOUBLE) AS price", "timestamp_seconds(id) AS timestamp")
+    table.load(ticks(0))
+    assert sum(table.files_per_day().values()) >= 10
+    assert table.insert_if_absent(ticks(5_000), return_added=True).count() == 5_000
+    assert sum(table.files_per_day().values()) >= 15 and table.read().distinct().count() == table.read().count() == 15_000

@@ -14,7 +14,7 @@ from tickstream.operators.log import offset_bucket
 from tickstream.operators.sequence import max_before
 from tickstream.plans.common import table_from_store, work_folder, write_beside
 from tickstream.session import prepare
-from tickstream.sources import read_feed_frames, read_price_store, read_topic, table_path, topic_stream
+from tickstream.sources import dealt, read_feed_frames, read_price_store, read_topic, table_path, topic_stream
 from tickstream.streaming.ingest import finish, market_keys, market_ticks, start_market_ingest, start_price_ingest, start_stock_ingest
 
 
@@ -112,8 +112,13 @@ def rejected_tick_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def key_collision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored keys reached by two or more ticks of the log, and how the ticks differ."""
-    t = quotes.conform_ticks(quotes.tick_texts(quotes.quote_ticks(_decoded(spark, tables_dir))))
+    """Stored keys reached by two or more ticks of the log, and how the ticks differ.
+
+    Nearly all ticks differ, so a task that reads the log holds about all of its ticks until it passes them on.
+    """
+    prepare(spark)
+    records = quotes.read_records(dealt(read_topic(spark, tables_dir)))
+    t = quotes.conform_ticks(quotes.tick_texts(quotes.quote_ticks(quotes.decode_records(records))))
     t = quotes.where_computed(t.select("name", "price", "timestamp", "partition", "offset", "price_text", "quote_time"),
                               F.col("price").isNotNull())
     g = t.groupBy("name", "price", "timestamp").agg(

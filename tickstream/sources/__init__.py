@@ -1,10 +1,11 @@
 """Readers for the landed feed frames, the message log and the price table."""
 
-from tickstream.sources.tables import frames_stream, read_feed_frames, read_price_store, read_topic, table_path
+from tickstream.sources.tables import dealt, frames_stream, read_feed_frames, read_price_store, read_topic, table_path
 from tickstream.sources.topic import ENVELOPE, kafka_stream, topic_stream
 
 __all__ = [
     "ENVELOPE",
+    "dealt",
     "frames_stream",
     "kafka_stream",
     "read_feed_frames",

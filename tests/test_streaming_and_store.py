@@ -337,3 +337,10 @@ def test_loads_and_inserts_deal_many_rows_to_many_tasks(spark, tmp_path, monkeyp
     assert sum(table.files_per_day().values()) >= 10
     assert table.insert_if_absent(ticks(5_000), return_added=True).count() == 5_000
     assert sum(table.files_per_day().values()) >= 15 and table.read().distinct().count() == table.read().count() == 15_000
+
+
+def test_a_large_scan_is_dealt_to_tasks_by_its_rows(spark):
+    from tickstream.sources import dealt
+
+    assert dealt(spark.range(0, 1000, 1, 1).toDF("x"), 100).rdd.getNumPartitions() == 10
+    assert dealt(spark.range(0, 1000, 1, 4).toDF("x"), 1000).rdd.getNumPartitions() == 4

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tickstream.operators import quotes
-from tickstream.operators.store import PriceTable
+from tickstream.operators.store import PriceTable, hourly_closes
 from tickstream.plans.common import fresh_table, table_from_store
 from tickstream.sources import read_topic, table_path, topic_stream
 from tickstream.sources.topic import ENVELOPE
@@ -339,6 +340,20 @@ def test_loads_and_inserts_deal_many_rows_to_many_tasks(spark, tmp_path, monkeyp
     assert sum(table.files_per_day().values()) >= 15 and table.read().distinct().count() == table.read().count() == 15_000
 
 
+def _hash_tasks(df):
+    """Numbers of tasks that the exchanges of a plan deal rows to by their hash."""
+    return [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", df._jdf.queryExecution().executedPlan().toString())]
+
+
+def test_hourly_closes_are_found_in_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr("tickstream.operators.store.TASK_ROWS", 1000)
+    rows = spark.range(20_000).selectExpr("'n' || id % 2 AS name", "CAST(id % 4 AS DOUBLE) AS price", "timestamp_seconds(id div 4) AS timestamp")
+    closes = hourly_closes(rows)
+    assert max(_hash_tasks(closes)) >= 20
+    got = sorted((r.name, r.price, r.at) for r in closes.selectExpr("name", "price", "unix_seconds(timestamp) AS at").collect())
+    assert got == [("n0", 2.0, 3599), ("n0", 2.0, 4999), ("n1", 3.0, 3599), ("n1", 3.0, 4999)]
+
+
 def test_a_large_scan_is_dealt_to_tasks_by_its_rows(spark):
     from tickstream.sources import dealt
 

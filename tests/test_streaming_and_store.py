@@ -345,6 +345,16 @@ def _hash_tasks(df):
     return [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", df._jdf.queryExecution().executedPlan().toString())]
 
 
+def test_repeated_keys_are_found_in_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickstream.operators.store.TASK_ROWS", 1000)
+    table = PriceTable.create(spark, "repeated_keys", f"{tmp_path}/t")
+    keys = spark.range(20_000).selectExpr("'n' || id % 3 AS name", "IF(id = 9000, -0.0D, id % 9000) AS price", "timestamp_seconds(id % 9000) AS timestamp")
+    table.load(keys.where("price > 0 AND price < 4000"))
+    new = table.new_rows(keys)
+    assert min(_hash_tasks(new)) >= 20
+    assert sorted(r.price for r in new.collect()) == [0, *range(4000, 9000)]
+
+
 def test_hourly_closes_are_found_in_as_many_tasks_as_the_rows_need(spark, monkeypatch):
     monkeypatch.setattr("tickstream.operators.store.TASK_ROWS", 1000)
     rows = spark.range(20_000).selectExpr("'n' || id % 2 AS name", "CAST(id % 4 AS DOUBLE) AS price", "timestamp_seconds(id div 4) AS timestamp")

@@ -54,6 +54,37 @@ def test_vectors_around_the_threshold(spark, monkeypatch):
     assert got == {i: (groups[i], sum(abs(a - b) <= reach for b in angles) - 1) for i, a in enumerate(angles)}
 
 
+def test_small_groups_are_compared_together(spark, monkeypatch):
+    calls = {name: spark.sparkContext.accumulator(0) for name in ("_counted", "_linked")}
+
+    def counting(name):
+        run, seen = getattr(vectors, name), calls[name]
+
+        def counted(frame, least):
+            seen.add(1)
+            return run(frame, least)
+
+        return counted
+
+    for name in calls:
+        monkeypatch.setattr(vectors, name, counting(name))
+    # Made-up vectors, three for each way and label: two point almost the same way, the third just too far from them.
+    draw = random.Random(6)
+    ways = [[draw.gauss(0, 1) for _ in range(24)] for _ in range(100)]
+    aside = [[x + draw.gauss(0, 0.3) for x in way] for way in ways]
+    three = lambda i: (ways[i], [x + 0.001 for x in ways[i]], aside[i])
+    rows = [(3 * i + k, vector, i // 100) for i in range(200) for k, vector in enumerate(three(i % 100))]
+    got = {r.vec_id: (r.component_id, r.n_links) for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    cosine = lambda v, w: sum(x * y for x, y in zip(v, w)) / math.hypot(*v) / math.hypot(*w)
+    want = {}
+    for i in range(200):
+        linked = [[cosine(v, w) >= 0.98 for w in three(i % 100)] for v in three(i % 100)]
+        alone = not any(linked[2][:2])
+        want |= {3 * i + k: (3 * i + 2 if k == 2 and alone else 3 * i, sum(linked[k]) - 1) for k in range(3)}
+    assert got == want
+    assert all(0 < seen.value < 20 for seen in calls.values())
+
+
 def test_documents_around_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK", 16)
     draw = random.Random(5)

@@ -11,14 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.graph import components_in_buckets, meetings, number_join, sharing, stored
 
 TABLES, HASHES = 10, 3
 BLOCK = 512
-"""Vectors of one component are compared in blocks of about this many."""
+"""Vectors are compared in blocks of about this many: parts of a large component, or many small ones together."""
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
@@ -67,13 +67,18 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _pack(group: str, rows: int) -> Column:
+    """A number that about ``BLOCK`` of the ``rows`` share, so that many small groups are compared in one call."""
+    return F.pmod(F.xxhash64(group), F.lit(max(1, -(-rows // BLOCK)))).alias("pack")
+
+
 def _counted(frame: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links of each vector within one pair of blocks, weighted by how often the other vector occurs."""
+    """Links of each vector to those of its component within one pair of blocks, weighted by how often the other vector occurs."""
     one, other = frame["i"].iloc[0], frame["j"].iloc[0]
     rows, columns = frame[frame["block"] == one], frame[frame["block"] == other]
     if not len(rows) or not len(columns):
         return pd.DataFrame({"id": [], "links": []}, dtype="int64")
-    linked = _unit(rows["vector"]) @ _unit(columns["vector"]).T >= least
+    linked = (_unit(rows["vector"]) @ _unit(columns["vector"]).T >= least) & (rows["component"].to_numpy()[:, None] == columns["component"].to_numpy())
     if one == other:
         np.fill_diagonal(linked, False)
         return pd.DataFrame({"id": rows["id"], "links": linked @ columns["n"].to_numpy()})
@@ -81,12 +86,14 @@ def _counted(frame: pd.DataFrame, least: float) -> pd.DataFrame:
 
 
 def _linked(frame: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links between the vectors of two blocks, one for each vector and component."""
+    """Links between the vectors of two blocks of the same group, one for each vector and component."""
+    frame = frame.assign(team=frame.groupby(["main", "label"]).ngroup())
     one, other = frame[frame["block"] == frame["i"].iloc[0]], frame[frame["block"] == frame["j"].iloc[0]]
     if not len(one) or not len(other):
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
     own = other["c"].to_numpy()
-    a, b = np.nonzero((_unit(one["vector"]) @ _unit(other["vector"]).T >= least) & (one["c"].to_numpy()[:, None] != own))
+    apart = (one["team"].to_numpy()[:, None] == other["team"].to_numpy()) & (one["c"].to_numpy()[:, None] != own)
+    a, b = np.nonzero((_unit(one["vector"]) @ _unit(other["vector"]).T >= least) & apart)
     found = pd.DataFrame({"a": one["id"].to_numpy()[a], "b": other["id"].to_numpy()[b], "c": own[b]}).drop_duplicates(["a", "c"])
     return found[["a", "b"]]
 
@@ -127,20 +134,22 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         return both.select("a", "b", "va", "vb").mapInPandas(run, "a long, b long").distinct().checkpoint()
 
     def confirm_groups(groups: DataFrame) -> DataFrame:
-        rows = meetings(stored(groups.withColumn("weight", F.lit(1))), BLOCK).join(classes.select("id", "label", F.size("vector").alias("size"), "vector"), "id")
-        return stored(rows.groupBy("main", "label", "size", "i", "j").applyInPandas(lambda frame: _linked(frame, least), "a long, b long").distinct())
+        groups = stored(groups.withColumn("weight", F.lit(1)))
+        rows = meetings(groups, BLOCK).join(classes.select("id", "label", F.size("vector").alias("size"), "vector"), "id")
+        return stored(rows.withColumn("pack", _pack("main", groups.count())).groupBy("pack", "size", "i", "j").applyInPandas(lambda frame: _linked(frame, least), "a long, b long").distinct())
 
     members = classes.select("id", F.xxhash64("label").alias("label"), "vector").mapInPandas(hashed, "id long, label long, key long, size int")
     found = components_in_buckets(sharing(members.select(F.xxhash64("label", "key", "size").alias("bucket"), "id")), confirm, confirm_groups)
 
     # Every link lies within a component, so comparing components in blocks counts each link once.
-    placed = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())
+    placed = stored(found.unionByName(found.select(F.col("component").alias("id"), "component").distinct()))
+    total = placed.count()
     blocks = placed.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = number_join(stored(placed), blocks, "component").join(classes, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = number_join(placed, blocks, "component", total).join(classes, "id").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     pairs = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", "label", F.size("vector").alias("size"), F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "id", "n", "vector"
+        _pack("component", total), F.size("vector").alias("size"), F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"), "block", "component", "id", "n", "vector"
     )
-    counted = pairs.groupBy("component", "label", "size", "i", "j").applyInPandas(lambda frame: _counted(frame, least), "id long, links long")
+    counted = pairs.groupBy("pack", "size", "i", "j").applyInPandas(lambda frame: _counted(frame, least), "id long, links long")
     links = counted.groupBy("id").agg(F.sum("links").alias("links"))
     classes = classes.join(found, "id", "left").join(links, "id", "left").select(
         "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
